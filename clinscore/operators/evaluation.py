@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 def _class_counts(df: DataFrame, group: list[str], score: str, label: str, key: str) -> DataFrame:
     y = F.col(label)
-    return df.where(F.col(score).isNotNull() & y.isin(0, 1)).groupBy(*group, key).agg(
+    return df.where(F.col(score).isNotNull() & y.isin(0, 1)).groupBy(*group, F.col(score).alias(key)).agg(
         F.count(F.when(y == 1, 1)).alias("pos"), F.count(F.when(y == 0, 1)).alias("neg")
     )
 

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clinscore.operators.evaluation import roc_auc
-from clinscore.operators.prepare import assembler, scaler, zero_fill_stage
+from clinscore.operators.prepare import assembler, model_inputs, scaler, zero_fill_stage
 from clinscore.schema import FEATURES, LABEL
 from clinscore.storage import path_exists
 
@@ -115,7 +115,7 @@ class FittedSet:
 
     models: dict[int, PipelineModel]
     candidates: list[Candidate]
-    test_scores: DataFrame  # candidate_id, row key, label, p_positive
+    test_scores: DataFrame | None  # candidate_id, key, label, p_positive
     prefix: PipelineModel
     cached: list[DataFrame]
 
@@ -124,6 +124,11 @@ class FittedSet:
             d.unpersist()
 
 
+def _prepared(d: DataFrame, key, feats: list[str], label: str) -> DataFrame:
+    k = F.col(key) if isinstance(key, str) else key
+    return d.select(k.alias("_key"), *[F.col(c).cast("double").alias(c) for c in feats], F.col(label).cast("double").alias(label))
+
+
 def fit_candidates(
     train: DataFrame,
     test: DataFrame | None,
@@ -131,24 +136,21 @@ def fit_candidates(
     fills: dict[str, float | None],
     features=FEATURES,
     label: str = LABEL,
-    key: str = "record_id",
+    key="record_id",
 ) -> FittedSet:
-    """Fit every candidate on ``train`` sharing one repair/assemble/scale prefix.
+    """Fit every candidate on ``train``, sharing one repair/assemble/scale prefix.
 
-    ``fills`` are the zero-repair values; they become the pipeline's first stage.
+    ``fills`` are the zero-repair values; they become the pipeline's first stage. The
+    scaled training rows are persisted once and reused by every classifier; test rows
+    are prepared once and scored by each model.
     """
     feats = list(features)
-    cols = [key, *feats, label]
-
-    def prep(d: DataFrame) -> DataFrame:
-        return d.select(F.col(key), *[F.col(c).cast("double") for c in feats], F.col(label).cast("double"))
-
     fill = zero_fill_stage(fills)
-    asm = assembler(feats)
-    repaired = asm.transform(fill.transform(prep(train)))
-    scaler_model = scaler().fit(repaired)
+    asm = assembler(model_inputs(feats, fills))
+    train_in = _prepared(train, key, feats, label)
+    scaler_model = scaler().fit(asm.transform(fill.transform(train_in)))
     prefix = PipelineModel([fill, asm, scaler_model])
-    train_ready = prefix.transform(prep(train)).select(key, label, "scaledFeatures")
+    train_ready = prefix.transform(train_in).select("_key", label, "scaledFeatures")
     train_ready = train_ready.persist(StorageLevel.MEMORY_AND_DISK)
     cached = [train_ready]
     models: dict[int, PipelineModel] = {}
@@ -157,30 +159,32 @@ def fit_candidates(
         models[c.candidate_id] = PipelineModel([fill, asm, scaler_model, m])
     scores = None
     if test is not None:
-        test_ready = prefix.transform(prep(test)).select(key, label, "scaledFeatures")
+        test_ready = prefix.transform(_prepared(test, key, feats, label)).select("_key", label, "scaledFeatures")
         test_ready = test_ready.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(test_ready)
-        parts = []
-        for c in candidates:
-            clf = models[c.candidate_id].stages[-1]
-            s = clf.transform(test_ready).select(
+        parts = [
+            models[c.candidate_id]
+            .stages[-1]
+            .transform(test_ready)
+            .select(
                 F.lit(c.candidate_id).alias("candidate_id"),
-                key,
+                "_key",
                 label,
                 vector_to_array("probability").getItem(1).alias("p_positive"),
             )
-            parts.append(s)
+            for c in candidates
+        ]
         scores = parts[0]
         for p in parts[1:]:
             scores = scores.unionByName(p)
-    del cols
     return FittedSet(models, list(candidates), scores, prefix, cached)
 
 
 def leaderboard(spark: SparkSession, fitted: FittedSet, label: str = LABEL) -> DataFrame:
     """Test ROC-AUC per candidate, ranked; ties go to the lower preference.
 
-    Fails when the test rows hold a single class, since the AUC is then undefined.
+    The board is a handful of rows, one per candidate. It is an error when the test
+    rows hold a single class, since the AUC is then undefined.
     """
     aucs = roc_auc(fitted.test_scores, "p_positive", label, group="candidate_id")
     meta = spark.createDataFrame(
@@ -188,46 +192,36 @@ def leaderboard(spark: SparkSession, fitted: FittedSet, label: str = LABEL) -> D
         "candidate_id int, name string, family string, preference int",
     )
     board = meta.join(aucs, "candidate_id", "left")
-    rank = F.row_number().over(Window.orderBy(F.col("auc").desc_nulls_last(), F.col("preference"), F.col("candidate_id")))
-    board = board.withColumn("rank", rank.cast("int")).withColumn("is_best", F.col("rank") == 1)
-    return board
-
-
-def check_two_classes(board_rows) -> None:
-    for r in board_rows:
-        if r["positives"] in (None, 0) or r["negatives"] in (None, 0):
+    order = Window.orderBy(F.col("auc").desc_nulls_last(), F.col("preference"), F.col("candidate_id"))
+    board = board.withColumn("rank", F.row_number().over(order).cast("int"))
+    board = board.withColumn("is_best", F.col("rank") == 1)
+    # One row per candidate: small by construction. Collecting it once fixes the
+    # ranking, so later readers never re-run the AUC job.
+    rows = board.collect()
+    for r in rows:
+        if not r["positives"] or not r["negatives"]:
             raise ValueError("the test rows hold a single class; ROC-AUC is undefined")
+    return spark.createDataFrame(rows, board.schema)
 
 
 def score(df: DataFrame, model: PipelineModel, features=FEATURES, keep=None) -> DataFrame:
     """Apply a fitted pipeline: the kept columns plus ``prediction`` and ``p_positive``.
 
-    The pipeline repairs zeros itself. Rows must have every feature non-null and finite;
-    filter them first (see ``schema.usable``).
+    The pipeline repairs zeros itself and leaves the kept columns as they were. Rows
+    must have every feature non-null and finite; filter them first (``schema.usable``).
     """
     keep = list(keep if keep is not None else df.columns)
     feats = list(features)
-    base = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in feats if c not in keep])
-    # Features are passed as doubles under their own names, after the kept columns.
-    if any(c in keep for c in feats):
-        base = df.select(
-            *[F.col(c).cast("double").alias(c) if c in feats else F.col(c) for c in keep],
-            *[F.col(c).cast("double").alias(c) for c in feats if c not in keep],
-        )
+    base = df.select(
+        *[F.col(c) for c in keep if c not in feats],
+        *[F.col(c).cast("double").alias(c) for c in feats],
+    )
     out = model.transform(base)
-    extra = [c for c in feats if c not in keep]
     return out.select(
         *keep,
-        *[F.col(c) for c in []],
         F.col("prediction").cast("int").alias("prediction"),
         vector_to_array("probability").getItem(1).alias("p_positive"),
-    ).drop(*[c for c in extra if c in []])
-
-
-def with_confidence(scored: DataFrame) -> DataFrame:
-    """Add the probability of the predicted class."""
-    p = F.col("p_positive")
-    return scored.withColumn("confidence", F.when(F.col("prediction") == 1, p).otherwise(1.0 - p))
+    )
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -237,8 +231,16 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str | None, fallback: PipelineModel | None = None) -> PipelineModel:
     """The pipeline saved at ``path``; else ``fallback``; else a clear error."""
-    if path and path_exists(spark, path):
+    if path and path_exists(spark, f"{path.rstrip('/')}/metadata"):
         return PipelineModel.load(path)
     if fallback is not None:
         return fallback
     raise FileNotFoundError(f"no saved model at {path!r} and none in memory; train one first")
+
+
+def coefficients(model: PipelineModel, features=FEATURES) -> list[tuple[str, float]]:
+    """(term, coefficient) of a fitted logistic pipeline, the intercept first."""
+    lr = model.stages[-1]
+    return [("intercept", float(lr.intercept))] + [
+        (c, float(v)) for c, v in zip(features, lr.coefficients.toArray())
+    ]

@@ -56,24 +56,34 @@ def impute_zeros(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
     return df.select(*out)
 
 
+FILLED_SUFFIX = "__filled"
+
+
+def filled_name(c: str) -> str:
+    return f"{c}{FILLED_SUFFIX}"
+
+
+def model_inputs(features, fills: dict[str, float | None]) -> list[str]:
+    """Assembler inputs after the repair stage: the repaired copy where a fill exists."""
+    return [filled_name(c) if fills.get(c) is not None else c for c in features]
+
+
 def zero_fill_stage(fills: dict[str, float | None]) -> SQLTransformer:
     """The repair as a pipeline stage, its fill values written as full-precision literals.
 
-    Saved with the model, it makes scoring repair zeros by itself; it runs unchanged on
-    streams.
+    It adds a repaired copy of each column next to the original, so scored output can
+    still show the values as received. Saved with the model, it makes scoring repair
+    zeros by itself, and it runs unchanged on streams.
     """
     exprs = []
     for c, fill in fills.items():
         if fill is None:
             continue
         exprs.append(
-            f"CASE WHEN `{c}` = 0 THEN CAST({float(fill)!r} AS DOUBLE) ELSE CAST(`{c}` AS DOUBLE) END AS `{c}`"
+            f"CASE WHEN `{c}` = 0 THEN CAST({float(fill)!r} AS DOUBLE) "
+            f"ELSE CAST(`{c}` AS DOUBLE) END AS `{filled_name(c)}`"
         )
-    if not exprs:
-        return SQLTransformer(statement="SELECT * FROM __THIS__")
-    return SQLTransformer(
-        statement=f"SELECT * REPLACE ({', '.join(exprs)}) FROM __THIS__"
-    )
+    return SQLTransformer(statement=f"SELECT {', '.join(['*', *exprs])} FROM __THIS__")
 
 
 def split_flag(key, seed: int = 42, train_share: int = 80):

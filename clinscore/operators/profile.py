@@ -109,12 +109,11 @@ def correlation_pairs(df: DataFrame, cols) -> DataFrame:
     return wide.select(F.inline(F.array(*pairs)))
 
 
-def _edges(lo: Column, hi: Column, bins: int):
-    """Bin range after widening an empty range by 0.5 each side, as NumPy does."""
-    same = lo == hi
-    first = F.when(same, lo - 0.5).otherwise(lo)
-    last = F.when(same, hi + 0.5).otherwise(hi)
-    return first, last
+def _edges(lo: float, hi: float) -> tuple[float, float]:
+    """Bin range; an empty range is widened by 0.5 each side, as NumPy does."""
+    if lo == hi:
+        return lo - 0.5, hi + 0.5
+    return lo, hi
 
 
 def _edge(first: Column, last: Column, b: Column, bins: int) -> Column:
@@ -137,64 +136,64 @@ def bin_index(x: Column, first: Column, last: Column, bins: int) -> Column:
     ).otherwise(b1)
 
 
-def _range_stats(df: DataFrame, cols) -> DataFrame:
+def value_ranges(df: DataFrame, cols) -> dict[str, tuple[float, float] | None]:
+    """Min and max of each column's finite values; one aggregation, two numbers per column."""
+    cols = list(cols)
     aggs = []
     for i, c in enumerate(cols):
         v = finite(c)
         aggs += [F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    return df.agg(*aggs)
+    row = df.agg(*aggs).first()
+    out: dict[str, tuple[float, float] | None] = {}
+    for i, c in enumerate(cols):
+        lo, hi = row[f"_lo{i}"], row[f"_hi{i}"]
+        out[c] = None if lo is None else (float(lo), float(hi))
+    return out
 
 
 def feature_histograms(df: DataFrame, cols, bins: int = 20) -> DataFrame:
     """Histogram of each column over its own observed range, all in one pass.
 
-    The one-row range table is broadcast to every task (its size is fixed); each row's
-    bins are computed in place and exploded to (column, bin) pairs, so the shuffle
-    carries partial counts only. Every bin of every column with values is returned.
+    A first aggregation finds every column's range (two numbers per column); the bin
+    edges then enter the second pass as literals. Each row is exploded to one
+    (column, bin) pair per column and counted with map-side partial aggregation, so the
+    shuffle carries at most columns x bins rows per task. Every bin of every column with
+    values is returned, empty bins with n = 0.
     """
     cols = list(cols)
-    stats = _range_stats(df, cols)
-    firsts, lasts = {}, {}
-    for i, _ in enumerate(cols):
-        firsts[i], lasts[i] = _edges(F.col(f"_lo{i}"), F.col(f"_hi{i}"), bins)
-    binned = df.crossJoin(F.broadcast(stats)).select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        bin_index(finite(c), firsts[i], lasts[i], bins).alias("bin"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
-            )
-        ).alias("_b")
-    ).select("_b.*").where(F.col("bin").isNotNull())
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = stats.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        firsts[i].alias("first"),
-                        lasts[i].alias("last"),
-                    )
-                    for i, c in enumerate(cols)
-                ]
+    spark = df.sparkSession
+    ranges = {c: r for c, r in value_ranges(df, cols).items() if r is not None}
+    if not ranges:
+        return spark.createDataFrame([], "column_name string, bin int, lo double, hi double, n bigint")
+    edges = {c: _edges(*r) for c, r in ranges.items()}
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                bin_index(finite(c), F.lit(first), F.lit(last), bins).alias("bin"),
             )
-        ).alias("_g")
-    ).select("_g.*").where(F.col("first").isNotNull())
-    grid = grid.crossJoin(F.broadcast(df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))))
-    grid = grid.select(
-        "column_name",
-        "bin",
-        _edge(F.col("first"), F.col("last"), F.col("bin"), bins).alias("lo"),
-        _edge(F.col("first"), F.col("last"), F.col("bin") + 1, bins).alias("hi"),
+            for c, (first, last) in edges.items()
+        ]
     )
-    return (
-        grid.join(F.broadcast(counts), ["column_name", "bin"], "left")
-        .select("column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+    counts = (
+        df.select(F.inline(pairs))
+        .where(F.col("bin").isNotNull())
+        .groupBy("column_name", "bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    grid = None
+    for c, (first, last) in edges.items():
+        g = ids.select(
+            F.lit(c).alias("column_name"),
+            "bin",
+            _edge(F.lit(first), F.lit(last), F.col("bin"), bins).alias("lo"),
+            _edge(F.lit(first), F.lit(last), F.col("bin") + 1, bins).alias("hi"),
+        )
+        grid = g if grid is None else grid.unionByName(g)
+    # Both sides hold at most columns x bins rows.
+    return grid.join(counts, ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
 
 
@@ -203,44 +202,63 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
     return feature_histograms(df, [col], bins).drop("column_name")
 
 
-def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:
-    """Gaussian kernel density on ``points`` grid points from min to max.
+def density_stats(df: DataFrame, col: str):
+    """(n, bandwidth, min, max) of the finite values; bandwidth by Scott's rule.
 
-    Bandwidth is Scott's rule, h = std * n^(-1/5). Equal values are grouped first, so
-    the kernel is evaluated once per (distinct value, grid point); the grid is a fixed
-    size and is broadcast. ``scaled`` multiplies by n times the histogram bin width.
+    None when there are fewer than two values or all are equal: no curve then.
+    """
+    v = finite(col)
+    r = df.agg(F.count(v).alias("n"), F.stddev_samp(v).alias("sd"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    if r["n"] < 2 or r["hi"] == r["lo"] or not r["sd"]:
+        return None
+    n = int(r["n"])
+    return n, float(r["sd"]) * n ** (-0.2), float(r["lo"]), float(r["hi"])
+
+
+def kernel_sums(df: DataFrame, col: str, xs: list[float], h: float) -> list[float]:
+    """Sum over the finite values v of the Gaussian kernel at each x, one pass.
+
+    Equal values are grouped first (map-side), then one aggregate holds one running sum
+    per grid point, so the work is distinct values x grid points and nothing is joined.
     """
     v = finite(col)
-    spark = df.sparkSession
-    stats = df.agg(
-        F.count(v).alias("n"), F.stddev_samp(v).alias("sd"), F.min(v).alias("lo"), F.max(v).alias("hi")
-    ).where((F.col("n") >= 2) & (F.col("hi") > F.col("lo")))
-    stats = stats.select(
-        "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")
-    )
-    grid = spark.range(points).select(F.col("id").cast("int").alias("point")).crossJoin(stats)
-    grid = grid.select(
-        "point", "n", "h", "lo", "hi",
-        (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("x"),
-    )
     values = df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    return _kernel_sum(values, grid, bins)
+    norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
+    sums = []
+    for i, x in enumerate(xs):
+        z = (F.lit(float(x)) - F.col("v")) / F.lit(h)
+        sums.append(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias(f"k{i}"))
+    row = values.agg(*sums).first()
+    return [float(row[f"k{i}"] or 0.0) * norm for i in range(len(xs))]
 
 
-def _kernel_sum(values: DataFrame, grid: DataFrame, bins: int) -> DataFrame:
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    k = F.exp(-0.5 * z * z) / (F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
-    dens = (
-        values.crossJoin(F.broadcast(grid))
-        .groupBy("point", "x", "n", "lo", "hi")
-        .agg((F.sum(F.col("w") * k) / F.first("n")).alias("density"))
-    )
-    return dens.select(
-        "point",
-        "x",
-        "density",
-        (F.col("density") * F.col("n") * (F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("scaled"),
-    )
+def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:
+    """Gaussian kernel density on ``points`` grid points from min to max.
+
+    Bandwidth is Scott's rule, h = std * n^(-1/5). ``scaled`` multiplies by n times the
+    histogram bin width, to overlay counts. The result has ``points`` rows; the data is
+    read in two aggregations.
+    """
+    spark = df.sparkSession
+    schema = "point int, x double, density double, scaled double"
+    st = density_stats(df, col)
+    if st is None:
+        return spark.createDataFrame([], schema)
+    n, h, lo, hi = st
+    xs = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
+    sums = kernel_sums(df, col, xs, h)
+    width = (hi - lo) / bins
+    rows = [(i, xs[i], sums[i] / n, sums[i] / n * n * width) for i in range(points)]
+    return spark.createDataFrame(rows, schema)
+
+
+def density_at(df: DataFrame, col: str, xs: list[float]) -> list[float | None]:
+    """Kernel density of ``col`` at the given points (None everywhere when undefined)."""
+    st = density_stats(df, col)
+    if st is None:
+        return [None] * len(xs)
+    n, h, _, _ = st
+    return [s / n for s in kernel_sums(df, col, xs, h)]
 
 
 def head(df: DataFrame, n: int = 5, order_by: str = "record_id") -> DataFrame:

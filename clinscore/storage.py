@@ -7,6 +7,7 @@ so every executor and a restarted driver can reach it.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,14 +16,21 @@ _ROOT = "clinscore"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from the session; an error when it is unset."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder, read from the session.
+
+    When none is configured and Spark runs in local mode, a fresh local folder is made
+    and registered as the checkpoint folder; on a cluster an unset folder is an error,
+    since executors and a restarted driver must all reach it.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinscore-"))
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
