@@ -1,8 +1,8 @@
 """JSON payloads of the record topic: decoding, validation and encoding as column jobs.
 
 A message value is UTF-8 JSON text holding one object with the measurements. Decoding
-is one ``from_json`` per row inside whole-stage codegen; nothing passes through Python.
-The same expressions serve batch tables and streams.
+is one JVM-side ``from_json`` per row; nothing passes through Python. The same
+expressions serve batch tables and streams.
 """
 
 from __future__ import annotations
@@ -30,35 +30,40 @@ def payload_text(value: str | Column = "value") -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
-def decoded_struct(value: str | Column = "value", features=FEATURES) -> Column:
-    """struct(status, parsed features) for a binary JSON value.
+def with_parsed(df: DataFrame, features=FEATURES, value: str = "value") -> DataFrame:
+    """The input plus ``_status`` and ``_parsed``, the JSON parsed once per row.
 
     status is 'empty' (null or no bytes), 'corrupt' (invalid UTF-8, not one JSON object,
-    or a feature holding a string, boolean, object or array) or 'ok'. Feature fields are
+    or a feature holding a string, boolean, object or array) or 'ok'. Parsed fields are
     the JSON numbers under exactly their names, as doubles (NaN kept); absent or JSON
-    null gives null.
+    null gives null. The parse sits in a generator, so filters on the status or the
+    fields read its output instead of copying the parse into their own conditions.
     """
-    v = F.col(value) if isinstance(value, str) else value
+    v = F.col(value)
     text = v.cast("string")
-    parsed = _parse(text, features)
-    is_object = F.json_object_keys(text).isNotNull()
+    probe = F.struct(
+        (v.isNull() | (F.octet_length(v) == 0)).alias("_empty"),
+        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
+        _parse(text, features).alias("_parsed"),
+    )
+    staged = df.select("*", F.inline(F.array(probe)))
     status = (
-        F.when(v.isNull() | (F.octet_length(v) == 0), F.lit(EMPTY))
-        .when(~F.is_valid_utf8(text) | ~is_object | parsed.isNull(), F.lit(CORRUPT))
-        .when(parsed.getField(_CORRUPT).isNotNull(), F.lit(CORRUPT))
+        F.when(F.col("_empty"), F.lit(EMPTY))
+        .when(~F.col("_utf8") | F.col("_parsed").isNull(), F.lit(CORRUPT))
+        .when(F.col("_parsed").getField(_CORRUPT).isNotNull(), F.lit(CORRUPT))
         .otherwise(F.lit("ok"))
     )
-    return F.struct(status.alias("status"), parsed.alias("parsed"))
+    return staged.select(*df.columns, status.alias("_status"), "_parsed")
 
 
 def decode_payloads(df: DataFrame, features=FEATURES, value: str = "value", keep=("topic", "partition", "offset")) -> DataFrame:
     """Decoded features and a status per message; features are null unless status is 'ok'."""
-    d = df.select(*keep, decoded_struct(value, features).alias("_d"))
-    ok = F.col("_d.status") == "ok"
+    d = with_parsed(df.select(*keep, value), features, value)
+    ok = F.col("_status") == "ok"
     return d.select(
         *keep,
-        *[F.when(ok, F.col("_d.parsed").getField(c)).alias(c) for c in features],
-        F.col("_d.status").alias("status"),
+        *[F.when(ok, F.col("_parsed").getField(c)).alias(c) for c in features],
+        F.col("_status").alias("status"),
     )
 
 
@@ -98,11 +103,11 @@ def with_validation(df: DataFrame, features=FEATURES, value: str = "value") -> D
     Validation runs before any model sees a row, so one bad message never fails a
     batch; ``valid`` and ``rejected`` split the result.
     """
-    d = df.withColumn("_d", decoded_struct(value, features))
-    reason = rejection_reason(F.col("_d.status"), features, F.col("_d.parsed"))
+    d = with_parsed(df, features, value)
+    reason = rejection_reason(F.col("_status"), features, F.col("_parsed"))
     return d.select(
         *df.columns,
-        *[F.col("_d.parsed").getField(c).alias(c) for c in features],
+        *[F.col("_parsed").getField(c).alias(c) for c in features],
         reason.alias("reason"),
     )
 

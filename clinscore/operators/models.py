@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clinscore.operators.evaluation import roc_auc
+from clinscore.operators.layout import spread
 from clinscore.operators.prepare import assembler, model_inputs, scaler, zero_fill_stage
 from clinscore.schema import FEATURES, LABEL
 from clinscore.storage import path_exists
@@ -151,7 +152,8 @@ def fit_candidates(
     scaler_model = scaler().fit(asm.transform(fill.transform(train_in)))
     prefix = PipelineModel([fill, asm, scaler_model])
     train_ready = prefix.transform(train_in).select("_key", label, "scaledFeatures")
-    train_ready = train_ready.persist(StorageLevel.MEMORY_AND_DISK)
+    # Every classifier passes over these rows many times: spread them over all cores once.
+    train_ready = spread(train_ready).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [train_ready]
     models: dict[int, PipelineModel] = {}
     for c in candidates:
@@ -160,7 +162,7 @@ def fit_candidates(
     scores = None
     if test is not None:
         test_ready = prefix.transform(_prepared(test, key, feats, label)).select("_key", label, "scaledFeatures")
-        test_ready = test_ready.persist(StorageLevel.MEMORY_AND_DISK)
+        test_ready = spread(test_ready).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(test_ready)
         parts = [
             models[c.candidate_id]

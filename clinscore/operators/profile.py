@@ -83,30 +83,32 @@ def class_counts(df: DataFrame, label: str) -> DataFrame:
 def correlation_pairs(df: DataFrame, cols) -> DataFrame:
     """Pearson r of every ordered column pair, missing values dropped pair by pair.
 
-    Each unordered pair is one set of ``regr_*`` aggregates in a single pass. r is
-    null for fewer than two complete pairs or a constant side, and 1 on the diagonal.
+    Each row is expanded to one (pair, x, y) entry per unordered pair and the pairs are
+    aggregated with the numerically stable ``regr_*`` moments. The expansion happens
+    inside each task and is reduced there by partial aggregation, so the shuffle carries
+    one small row per pair per task. r is null for fewer than two complete pairs or a
+    constant side, and 1 on the diagonal.
     """
     cols = list(cols)
-    vals = {c: finite(c) for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            y, x = vals[b], vals[a]
-            sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
-            else:
-                raw = sxy / F.sqrt(sxx * syy)
-                r = F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            aggs.append(r.alias(f"r_{i}_{j}"))
-    wide = df.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            pairs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r_{lo}_{hi}").alias("r")))
-    return wide.select(F.inline(F.array(*pairs)))
+    vals = df.select(*[finite(c).alias(f"_v{i}") for i, c in enumerate(cols)])
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"_v{i}").alias("x"), F.col(f"_v{j}").alias("y"))
+            for i, j in pairs
+        ]
+    )
+    moments = vals.select(F.inline(entries)).groupBy("a", "b").agg(
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
+    )
+    raw = F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(
+        F.col("a") == F.col("b"), F.when(F.col("sxx") > 0, F.lit(1.0))
+    ).when((F.col("sxx") > 0) & (F.col("syy") > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = moments.select("a", "b", r.alias("r"))
+    both = upper.unionByName(upper.where(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    return both.select(F.get(names, F.col("a")).alias("col_a"), F.get(names, F.col("b")).alias("col_b"), "r")
 
 
 def _edges(lo: float, hi: float) -> tuple[float, float]:
@@ -116,26 +118,6 @@ def _edges(lo: float, hi: float) -> tuple[float, float]:
     return lo, hi
 
 
-def _edge(first: Column, last: Column, b: Column, bins: int) -> Column:
-    step = (last - first) / F.lit(float(bins))
-    return F.when(b >= bins, last).otherwise(b.cast("double") * step + first)
-
-
-def bin_index(x: Column, first: Column, last: Column, bins: int) -> Column:
-    """Equal-width bin of x in [first, last], the last bin closed; equals numpy.histogram.
-
-    The index from scaled distance is corrected by one when rounding put x outside the
-    bin's edges, exactly as NumPy does.
-    """
-    norm = F.lit(float(bins)) / (last - first)
-    b0 = ((x - first) * norm).cast("int")
-    b0 = F.when(b0 >= bins, F.lit(bins - 1)).otherwise(b0)
-    b1 = F.when(x < _edge(first, last, b0, bins), b0 - 1).otherwise(b0)
-    return F.when(
-        (x >= _edge(first, last, b1 + 1, bins)) & (b1 != bins - 1), b1 + 1
-    ).otherwise(b1)
-
-
 def value_ranges(df: DataFrame, cols) -> dict[str, tuple[float, float] | None]:
     """Min and max of each column's finite values; one aggregation, two numbers per column."""
     cols = list(cols)
@@ -151,11 +133,29 @@ def value_ranges(df: DataFrame, cols) -> dict[str, tuple[float, float] | None]:
     return out
 
 
+def bin_edges(first: float, last: float, bins: int) -> list[float]:
+    """numpy.histogram's edges: first + b * ((last - first) / bins), the last one exact."""
+    step = (last - first) / bins
+    return [b * step + first for b in range(bins)] + [last]
+
+
+def bin_of(x: Column, edges: list[float]) -> Column:
+    """Index of the bin holding x: the number of inner edges at or below x.
+
+    Bin b is [edges[b], edges[b+1]) and the last bin also holds its upper edge, which is
+    numpy.histogram's rule; comparing with the literal edges gives its exact answer.
+    """
+    count = F.lit(0)
+    for e in edges[1:-1]:
+        count = count + F.when(x >= F.lit(e), 1).otherwise(0)
+    return F.when(x.isNotNull(), count)
+
+
 def feature_histograms(df: DataFrame, cols, bins: int = 20) -> DataFrame:
     """Histogram of each column over its own observed range, all in one pass.
 
     A first aggregation finds every column's range (two numbers per column); the bin
-    edges then enter the second pass as literals. Each row is exploded to one
+    edges then enter the second pass as literals. Each row is expanded to one
     (column, bin) pair per column and counted with map-side partial aggregation, so the
     shuffle carries at most columns x bins rows per task. Every bin of every column with
     values is returned, empty bins with n = 0.
@@ -163,38 +163,32 @@ def feature_histograms(df: DataFrame, cols, bins: int = 20) -> DataFrame:
     cols = list(cols)
     spark = df.sparkSession
     ranges = {c: r for c, r in value_ranges(df, cols).items() if r is not None}
+    schema = "column_name string, bin int, lo double, hi double, n bigint"
     if not ranges:
-        return spark.createDataFrame([], "column_name string, bin int, lo double, hi double, n bigint")
-    edges = {c: _edges(*r) for c, r in ranges.items()}
+        return spark.createDataFrame([], schema)
+    edges = {c: bin_edges(*_edges(*r), bins) for c, r in ranges.items()}
+    names = list(edges)
+    vals = df.select(*[finite(c).alias(f"_v{i}") for i, c in enumerate(names)])
     pairs = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                bin_index(finite(c), F.lit(first), F.lit(last), bins).alias("bin"),
-            )
-            for c, (first, last) in edges.items()
+            F.struct(F.lit(i).alias("col"), bin_of(F.col(f"_v{i}"), edges[c]).alias("bin"))
+            for i, c in enumerate(names)
         ]
     )
     counts = (
-        df.select(F.inline(pairs))
+        vals.select(F.inline(pairs))
         .where(F.col("bin").isNotNull())
-        .groupBy("column_name", "bin")
+        .groupBy("col", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
     )
-    ids = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    grid = None
-    for c, (first, last) in edges.items():
-        g = ids.select(
-            F.lit(c).alias("column_name"),
-            "bin",
-            _edge(F.lit(first), F.lit(last), F.col("bin"), bins).alias("lo"),
-            _edge(F.lit(first), F.lit(last), F.col("bin") + 1, bins).alias("hi"),
-        )
-        grid = g if grid is None else grid.unionByName(g)
-    # Both sides hold at most columns x bins rows.
-    return grid.join(counts, ["column_name", "bin"], "left").select(
-        "column_name", "bin", "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
-    )
+    found = {(r["col"], r["bin"]): r["n"] for r in counts}
+    rows = [
+        (c, b, edges[c][b], edges[c][b + 1], int(found.get((i, b), 0)))
+        for i, c in enumerate(names)
+        for b in range(bins)
+    ]
+    return spark.createDataFrame(rows, schema)
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

@@ -16,7 +16,7 @@ from clinscore.functions.text import console_line
 from clinscore.plans.tables import topic_messages_path
 from clinscore.plans.training import ensure_model
 from clinscore.schema import BOARD_NAMES, CLASS_NAMES, FEATURES
-from clinscore.sources.messages import log_stream, stream_latest, stream_replay
+from clinscore.sources.messages import log_stream, split_hint, stream_latest, stream_replay
 from clinscore.storage import job_dir
 from clinscore.streaming import monitors
 from clinscore.streaming.scoring import POSITION, await_all, consumer_batch, read_batches, score_messages, start
@@ -56,7 +56,8 @@ def run_consumer(spark: SparkSession, data_dir: str, topic: str = RECORD_TOPIC,
     quarantine and result lines. Returns (query, output folder)."""
     model = ensure_model(spark, data_dir)
     out = job_dir(spark, "stream_score_consumer", run)
-    stream = stream_replay(spark, topic_messages_path(data_dir), topic)
+    path = topic_messages_path(data_dir)
+    stream = stream_replay(spark, path, topic, min_partitions=split_hint(spark, path))
     body = consumer_batch(f"{out}/scored", f"{out}/quarantine", f"{out}/lines", model, FEATURES, CLASS_NAMES)
     q = start(stream, f"{out}/checkpoint", batch=body, processing_time=processing_time, name=None)
     return q, out
@@ -81,7 +82,8 @@ def emit_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_stream(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFrame:
     model = ensure_model(spark, data_dir)
-    stream = log_stream(spark, topic_messages_path(data_dir))
+    path = topic_messages_path(data_dir)
+    stream = log_stream(spark, path, min_partitions=split_hint(spark, path))
     return score_messages(stream, model, FEATURES, with_time=with_time)
 
 

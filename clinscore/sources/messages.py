@@ -34,17 +34,37 @@ def read_log(spark: SparkSession, path: str, topic: str | None = None) -> DataFr
     return df.where(F.col("topic") == topic) if topic else df
 
 
-def log_stream(spark: SparkSession, path: str, topic: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def log_stream(
+    spark: SparkSession,
+    path: str,
+    topic: str | None = None,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
     """A Parquet message log as a stream, from its first file; new files are picked up.
 
     Each file is read once per query: the source position is the set of files seen,
-    kept in the checkpoint.
+    kept in the checkpoint. ``min_partitions`` spreads each micro-batch round-robin,
+    for logs kept in a few large files that the scan cannot split.
     """
     r = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = r.parquet(_stream_path(path))
-    return df.where(F.col("topic") == topic) if topic else df
+    if topic:
+        df = df.where(F.col("topic") == topic)
+    if min_partitions:
+        df = df.repartition(min_partitions)
+    return df
+
+
+def split_hint(spark: SparkSession, path: str) -> int | None:
+    """Partitions to spread a log over when it is a single file (which one task would read)."""
+    from clinscore.storage import is_directory
+
+    if is_directory(spark, path):
+        return None
+    return int(spark.sparkContext.defaultParallelism)
 
 
 def kafka_stream(
@@ -93,9 +113,9 @@ def stream_latest(spark: SparkSession, path: str, topic: str | None = None) -> D
     return j.where(F.col("log_end").isNull() | (F.col("offset") >= F.col("log_end"))).select(*KAFKA_COLUMNS)
 
 
-def stream_replay(spark: SparkSession, path: str, topic: str | None = "intake.readings") -> DataFrame:
+def stream_replay(spark: SparkSession, path: str, topic: str | None = "intake.readings", min_partitions: int | None = None) -> DataFrame:
     """Every message of a topic from the earliest offset; a checkpoint makes it resumable."""
-    return log_stream(spark, path, topic).select(*KAFKA_COLUMNS)
+    return log_stream(spark, path, topic, min_partitions=min_partitions).select(*KAFKA_COLUMNS)
 
 
 def publish(messages: DataFrame, sink: str, kafka_servers: str | None = None, topic: str | None = None) -> None:

@@ -63,25 +63,29 @@ def parse_uploads(uploads: DataFrame, features=FEATURES, label: str = LABEL) ->
     required = [*features, label]
     hdr = headers(uploads, required).select("upload_id", "header", "accepted")
     lines = data_lines(uploads).join(hdr, "upload_id")
-    cells = _cells(F.col("line"))
+    # The cells are split once per line, inside a generator, so later filters and
+    # projections read them instead of splitting again.
+    split = lines.select("*", F.inline(F.array(F.struct(_cells(F.col("line")).alias("cells")))))
+    cells = F.col("cells")
     bad_cell = F.exists(cells, lambda c: ~_is_null_cell(c) & ~c.rlike(DECIMAL_PATTERN))
     reason = (
         F.when(~F.col("accepted"), F.lit(MISSING_COLUMN))
         .when(F.size(cells) != F.size("header"), F.lit(CELL_COUNT))
         .when(bad_cell, F.lit(NOT_NUMBER))
     )
-    ok = reason.isNull()
+    checked = split.select("upload_id", "line_no", "line", "header", "cells", "accepted", reason.alias("reason"))
+    ok = F.col("reason").isNull()
 
     def value(name: str) -> Column:
         cell = F.get(cells, F.array_position(F.col("header"), name).cast("int") - 1)
         return F.when(ok & ~_is_null_cell(cell), cell.cast("double")).alias(name)
 
-    return lines.select(
+    return checked.select(
         "upload_id",
         "line_no",
         "line",
         F.col("accepted").alias("upload_ok"),
-        reason.alias("reason"),
+        "reason",
         *[value(c) for c in required],
     )
 
