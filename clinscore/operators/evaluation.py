@@ -37,11 +37,13 @@ def _auc_from(j: DataFrame, group: list[str]) -> DataFrame:
     p, n = F.sum("pos"), F.sum("neg")
     u = F.sum(F.col("pos").cast("double") * (F.col("below") + F.col("neg") / 2.0))
     out = j.groupBy(*group).agg(p.cast("bigint").alias("positives"), n.cast("bigint").alias("negatives"), u.alias("_u"))
+    ratio = F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double"))
+    # greatest/least skip nulls, so the clamp sits inside the two-class condition.
     auc = F.when(
         (F.col("positives") > 0) & (F.col("negatives") > 0),
-        F.col("_u") / (F.col("positives").cast("double") * F.col("negatives").cast("double")),
+        F.least(F.lit(1.0), F.greatest(F.lit(0.0), ratio)),
     )
-    return out.select(*group, "positives", "negatives", F.least(F.lit(1.0), F.greatest(F.lit(0.0), auc)).alias("auc"))
+    return out.select(*group, "positives", "negatives", auc.alias("auc"))
 
 
 def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buckets: int = 64) -> DataFrame:
