@@ -16,24 +16,78 @@ from clinscore.schema import finite
 _QUARTILES = (0.25, 0.5, 0.75)
 
 
-def _summary_struct(name: str, v: Column, exact: bool, accuracy: int) -> Column:
-    if exact:
-        q = F.percentile(v, F.array(*[F.lit(p) for p in _QUARTILES]))
-    else:
-        q = F.percentile_approx(v, list(_QUARTILES), accuracy)
+def _moments_struct(name: str, v: Column) -> Column:
     return F.struct(
         F.lit(name).alias("column_name"),
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.getItem(0).cast("double").alias("p25"),
-        q.getItem(1).cast("double").alias("p50"),
-        q.getItem(2).cast("double").alias("p75"),
         F.max(v).alias("max"),
     )
 
 
+def _long_values(df: DataFrame, cols, group_by: list[str], skip_infinite: bool) -> DataFrame:
+    """(group..., column_name, v) for every finite value of every column."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), finite(c, skip_infinite).alias("v")) for c in cols])
+    return df.select(*group_by, F.inline(entries)).where(F.col("v").isNotNull())
+
+
+def exact_quantiles(
+    df: DataFrame, cols, probs=_QUARTILES, group_by: list[str] | None = None, buckets: int = 64, skip_infinite: bool = True
+) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics, distributed.
+
+    For q, with h = (n - 1) q, the result is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h])
+    over the sorted values. Values are first counted per distinct value (a partial
+    aggregate), then ranked with a two-level prefix sum: distinct values fall into ordered
+    buckets at approximate quantiles, bucket totals are prefix-summed (``buckets`` rows per
+    column), and a window within each bucket finishes the ranks. No task ever holds all
+    distinct values of a column. Returns group..., column_name, q0, q1, ... .
+    """
+    g = list(group_by or [])
+    # Groups travel as one struct so that a null group value joins like any other.
+    key = ["_g", "column_name"] if g else ["column_name"]
+    values = _long_values(df, cols, g, skip_infinite)
+    if g:
+        values = values.select(F.struct(*g).alias("_g"), "column_name", "v")
+    counts = values.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("c"))
+    edges = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*key).agg(
+        F.percentile_approx("v", edges, 10000).alias("_qs"), F.sum("c").alias("n")
+    )
+    # One row per (group, column): small, and broadcast to the value rows.
+    b = counts.join(F.broadcast(bounds), key).withColumn("bucket", F.size(F.filter(F.col("_qs"), lambda q: q < F.col("v"))))
+    totals = b.groupBy(*key, "bucket").agg(F.sum("c").alias("_bc"))
+    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*key, "bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_start"))
+    ranked = b.join(F.broadcast(totals), [*key, "bucket"])
+    within = Window.partitionBy(*key, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_end", F.col("_start") + F.sum("c").over(within) - 1)
+    ranked = ranked.withColumn("_first", F.col("_end") - F.col("c") + 1)
+    aggs = []
+    for i, q in enumerate(probs):
+        h = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        lo = F.floor(h)
+        hi = F.least(lo + 1, F.col("n") - 1)
+        hit_lo = (F.col("_first") <= lo) & (lo <= F.col("_end"))
+        hit_hi = (F.col("_first") <= hi) & (hi <= F.col("_end"))
+        aggs += [
+            F.max(F.when(hit_lo, F.col("v"))).alias(f"_lo{i}"),
+            F.max(F.when(hit_hi, F.col("v"))).alias(f"_hi{i}"),
+            F.first(h - lo).alias(f"_f{i}"),
+        ]
+    picked = ranked.groupBy(*key).agg(*aggs)
+    return picked.select(
+        *([F.col(f"_g.{c}").alias(c) for c in g]),
+        "column_name",
+        *[
+            (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+            for i in range(len(probs))
+        ],
+    )
+
+
 def describe(
     df: DataFrame,
     cols,
@@ -45,18 +99,41 @@ def describe(
     """Count, mean, sample std, min, quartiles and max of each column, in long format.
 
     Null and NaN (and, by default, infinite) values are skipped. Exact quartiles
-    interpolate linearly between order statistics; ``exact=False`` uses
-    ``percentile_approx`` whose rank error is at most n / ``accuracy`` and whose memory
-    is bounded. With ``group_by`` the summary is computed per group in one pass.
+    interpolate linearly between order statistics and are computed by distributed
+    ranking (``exact_quantiles``); ``exact=False`` uses ``percentile_approx``, whose rank
+    error is at most n / ``accuracy`` and whose memory is bounded. With ``group_by`` the
+    summary is computed per group.
     """
-    group_by = list(group_by or [])
-    structs = [
-        _summary_struct(c, finite(c, skip_infinite), exact, accuracy).alias(f"_s{i}")
-        for i, c in enumerate(cols)
-    ]
-    agg = df.groupBy(*group_by).agg(*structs) if group_by else df.agg(*structs)
+    g = list(group_by or [])
+    cols = list(cols)
+    if exact:
+        structs = [_moments_struct(c, finite(c, skip_infinite)).alias(f"_s{i}") for i, c in enumerate(cols)]
+    else:
+        structs = []
+        for i, c in enumerate(cols):
+            v = finite(c, skip_infinite)
+            q = F.percentile_approx(v, list(_QUARTILES), accuracy)
+            structs.append(
+                F.struct(
+                    F.lit(c).alias("column_name"), F.count(v).alias("n"), F.avg(v).alias("mean"),
+                    F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                    q.getItem(0).cast("double").alias("p25"), q.getItem(1).cast("double").alias("p50"),
+                    q.getItem(2).cast("double").alias("p75"), F.max(v).alias("max"),
+                ).alias(f"_s{i}")
+            )
+    agg = df.groupBy(*g).agg(*structs) if g else df.agg(*structs)
     packed = F.array(*[F.col(f"_s{i}") for i in range(len(cols))])
-    return agg.select(*group_by, F.inline(packed))
+    moments = agg.select(*g, F.inline(packed))
+    out_cols = ["column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"]
+    if not exact:
+        return moments.select(*g, *out_cols)
+    quants = exact_quantiles(df, cols, _QUARTILES, g, skip_infinite=skip_infinite).select(
+        *g, "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75")
+    )
+    # Both sides have one row per (group, column); null group values match each other.
+    on = [moments[c].eqNullSafe(quants[c]) for c in [*g, "column_name"]]
+    j = moments.join(quants, on, "left")
+    return j.select(*[moments[c] for c in g], *[moments[c] if c not in ("p25", "p50", "p75") else quants[c] for c in out_cols])
 
 
 def column_means(df: DataFrame, cols) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clinscore.operators import profile
@@ -21,9 +22,13 @@ def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = csv_uploads(spark, data_dir)
     out = job_dir(spark, "upload_ingest")
-    accepted = uploads.ingest(lines)
-    accepted.write.mode("append").parquet(f"{out}/records")
-    uploads.rejects(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Both outputs come from one parse of the lines.
+    parsed = uploads.parse_uploads(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        uploads.accepted_rows(parsed).write.mode("append").parquet(f"{out}/records")
+        uploads.rejected_rows(lines, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{out}/records")
 
 

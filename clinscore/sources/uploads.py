@@ -90,29 +90,37 @@ def parse_uploads(uploads: DataFrame, features=FEATURES, label: str = LABEL) ->
     )
 
 
-def ingest(uploads: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """Accepted rows: upload_id, line_no, the features and the label as doubles."""
-    parsed = parse_uploads(uploads, features, label)
+def accepted_rows(parsed: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Accepted rows of a ``parse_uploads`` result."""
     return parsed.where(F.col("reason").isNull()).select(
         F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), *features, label
     )
 
 
-def rejects(uploads: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
-    """One row per rejection: a rejected upload's header line, or a rejected data line."""
+def rejected_rows(uploads: DataFrame, parsed: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Rejections: a rejected upload's header line, or a rejected line of an accepted upload."""
     required = [*features, label]
     whole = headers(uploads, required).where(~F.col("accepted"))
     header_rows = uploads.where(F.col("line_no") == 1).join(whole.select("upload_id"), "upload_id", "left_semi")
     header_rows = header_rows.select(
         "upload_id", "line_no", _strip_cr(F.col("line")).alias("line"), F.lit(MISSING_COLUMN).alias("reason")
     )
-    parsed = parse_uploads(uploads, features, label)
     line_rows = parsed.where(F.col("upload_ok") & F.col("reason").isNotNull()).select(
         "upload_id", "line_no", "line", "reason"
     )
     return header_rows.unionByName(line_rows)
 
 
+def ingest(uploads: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """Accepted rows: upload_id, line_no, the features and the label as doubles."""
+    return accepted_rows(parse_uploads(uploads, features, label), features, label)
+
+
+def rejects(uploads: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
+    """One row per rejection: a rejected upload's header line, or a rejected data line."""
+    return rejected_rows(uploads, parse_uploads(uploads, features, label), features, label)
+
+
 def summary(uploads: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
     """One status row per upload with counts of data, accepted and rejected lines."""
     required = [*features, label]
