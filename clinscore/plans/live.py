@@ -16,7 +16,7 @@ from clinscore.functions.text import console_line
 from clinscore.plans.tables import topic_messages_path
 from clinscore.plans.training import ensure_model
 from clinscore.schema import BOARD_NAMES, CLASS_NAMES, FEATURES
-from clinscore.sources.messages import log_stream, split_hint, stream_latest, stream_replay
+from clinscore.sources.messages import log_stream, split_hint, stream_replay
 from clinscore.storage import job_dir
 from clinscore.streaming import monitors
 from clinscore.streaming.scoring import POSITION, await_all, consumer_batch, read_batches, score_messages, start
@@ -201,13 +201,16 @@ def stream_replay_messages(spark: SparkSession, data_dir: str, topic: str = RECO
     )
 
 
-def stream_latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that arrive after the query starts; the backlog present at start is skipped."""
+def latest_messages(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Run a stream from ``sources.messages.stream_latest`` into a Parquet sink and return it.
+
+    The stream was created when the backlog was measured; only messages appended to the
+    log after that point reach the sink.
+    """
     out = job_dir(spark, "stream_latest_messages")
-    q = start(stream_latest(spark, topic_messages_path(data_dir)), f"{out}/checkpoint", sink=f"{out}/messages")
+    q = start(stream, f"{out}/checkpoint", sink=f"{out}/messages")
     await_all(q)
     return _read(
         spark, f"{out}/messages",
         "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary",
     )
-

@@ -9,27 +9,34 @@ from clinscore.operators import profile
 from clinscore.plans.tables import csv_uploads
 from clinscore.schema import FEATURES, LABEL
 from clinscore.sources import uploads
-from clinscore.storage import job_dir
+from clinscore.storage import job_dir, model_dir
 
 PROFILE_COLUMNS = (*FEATURES, LABEL)
 
 
+def records_table(spark: SparkSession, data_dir: str) -> str:
+    """The records table that ingestion appends to, one per input folder."""
+    return f"{model_dir(spark, data_dir)}/ingested_records"
+
+
 def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of every upload, appended to a records table; rejects quarantined.
+    """Accepted rows of every upload, appended to the records table; rejects quarantined.
 
-    The records table and the quarantine table live under the job's folder; each run
-    appends its accepted rows and writes its rejects.
+    Returns this run's accepted rows. The run's rows and rejects are written under the
+    job's own folder first; the rows are then appended to the records table.
     """
     lines = csv_uploads(spark, data_dir)
     out = job_dir(spark, "upload_ingest")
     # Both outputs come from one parse of the lines.
     parsed = uploads.parse_uploads(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        uploads.accepted_rows(parsed).write.mode("append").parquet(f"{out}/records")
+        uploads.accepted_rows(parsed).write.mode("overwrite").parquet(f"{out}/accepted")
         uploads.rejected_rows(lines, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         parsed.unpersist()
-    return spark.read.parquet(f"{out}/records")
+    accepted = spark.read.parquet(f"{out}/accepted")
+    accepted.write.mode("append").parquet(records_table(spark, data_dir))
+    return accepted
 
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,3 +198,16 @@ def test_feed_messages_decode_cleanly(spark):
     assert first.key is None and first.value.decode().startswith('{"n":')
     decoded = payloads.with_validation(msgs.withColumn("topic", F.lit("t")), ("n", "x"))
     assert decoded.where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_read_csv_file_infers_doubles(spark, tmp_path):
+    from clinscore.sources.files import read_csv
+
+    # Made-up export: CRLF line ends, no final newline, integers and decimals in one column.
+    path = tmp_path / "export.csv"
+    path.write_bytes(b"a,b\r\n31,1\r\n2.5,NA")
+    df = read_csv(spark, str(tmp_path / "missing.csv"), default=str(path))
+    assert dict(df.dtypes)["a"] == "double"
+    assert [tuple(r) for r in df.collect()] == [(31.0, 1), (2.5, None)]
+    with pytest.raises(FileNotFoundError):
+        read_csv(spark, None)
