@@ -27,9 +27,25 @@ def _with_bucket(counts: DataFrame, group: list[str], value: str, buckets: int)
     equal numbers of distinct scores; equal scores always share a bucket.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*group).agg(F.percentile_approx(value, probs, 10000).alias("_qs"))
-    joined = counts.join(F.broadcast(bounds), group) if group else counts.crossJoin(F.broadcast(bounds))
-    bucket = F.size(F.filter(F.col("_qs"), lambda q: q < F.col(value)))
+    return _bucketed(counts, group, value, probs, 10000)
+
+
+def _bucketed(rows: DataFrame, group: list[str], value: str, probs: list[float], accuracy: int) -> DataFrame:
+    """rows with ``bucket``: how many of the per-group approximate quantiles lie below the value.
+
+    Without groups the boundaries are one short list, read back and written into the
+    plan as literals; with groups they are joined by group, and adaptive execution picks
+    the join from their measured size.
+    """
+    bounds = rows.groupBy(*group).agg(F.percentile_approx(value, probs, accuracy).alias("_qs"))
+    if group:
+        joined = rows.join(bounds, group)
+        qs = F.col("_qs")
+    else:
+        first = bounds.first()
+        joined = rows
+        qs = F.array(*[F.lit(float(q)) for q in (first["_qs"] or [])]) if first and first["_qs"] else F.array().cast("array<double>")
+    bucket = F.size(F.filter(qs, lambda q: q < F.col(value)))
     return joined.withColumn("bucket", bucket).drop("_qs")
 
 
@@ -58,7 +74,8 @@ def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buc
     totals = b.groupBy(*g, "bucket").agg(F.sum("neg").alias("_bneg"))
     before = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*g, "bucket", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"))
-    j = b.join(F.broadcast(totals), [*g, "bucket"])
+    # Bucket totals: a fixed number of rows per group.
+    j = b.join(F.broadcast(totals) if not g else totals, [*g, "bucket"])
     within = Window.partitionBy(*g, "bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     j = j.withColumn("below", (F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0))).cast("double"))
     return _auc_from(j, g)
@@ -74,9 +91,7 @@ def roc_auc_binned(df: DataFrame, score: str, label: str, group: str | None = No
     y = F.col(label)
     rows = df.where(F.col(score).isNotNull() & y.isin(0, 1)).select(*g, F.col(score).alias("_s"), y.alias("_y"))
     probs = [i / bins for i in range(1, bins)]
-    bounds = rows.groupBy(*g).agg(F.percentile_approx("_s", probs, 100000).alias("_qs"))
-    joined = rows.join(F.broadcast(bounds), g) if g else rows.crossJoin(F.broadcast(bounds))
-    joined = joined.withColumn("bucket", F.size(F.filter(F.col("_qs"), lambda q: q < F.col("_s"))))
+    joined = _bucketed(rows, g, "_s", probs, 100000)
     per_bin = joined.groupBy(*g, "bucket").agg(
         F.count(F.when(F.col("_y") == 1, 1)).alias("pos"), F.count(F.when(F.col("_y") == 0, 1)).alias("neg")
     )

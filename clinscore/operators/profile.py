@@ -56,12 +56,15 @@ def exact_quantiles(
     bounds = counts.groupBy(*key).agg(
         F.percentile_approx("v", edges, 10000).alias("_qs"), F.sum("c").alias("n")
     )
-    # One row per (group, column): small, and broadcast to the value rows.
-    b = counts.join(F.broadcast(bounds), key).withColumn("bucket", F.size(F.filter(F.col("_qs"), lambda q: q < F.col("v"))))
+    # Without groups the bounds are one row per column, a size fixed by the column list,
+    # and are broadcast; with groups their size follows the data, and adaptive execution
+    # picks the join from the measured size.
+    small = (lambda d: F.broadcast(d)) if not g else (lambda d: d)
+    b = counts.join(small(bounds), key).withColumn("bucket", F.size(F.filter(F.col("_qs"), lambda q: q < F.col("v"))))
     totals = b.groupBy(*key, "bucket").agg(F.sum("c").alias("_bc"))
     before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*key, "bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_start"))
-    ranked = b.join(F.broadcast(totals), [*key, "bucket"])
+    ranked = b.join(small(totals), [*key, "bucket"])
     within = Window.partitionBy(*key, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("_end", F.col("_start") + F.sum("c").over(within) - 1)
     ranked = ranked.withColumn("_first", F.col("_end") - F.col("c") + 1)
