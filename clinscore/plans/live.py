@@ -158,19 +158,47 @@ def daily_prediction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def live_predict_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live page: class counts with totals, plus its side panels as separate queries
-    on the same stream (history, probability distribution, latest verdict)."""
+TIMED_SCORED_SCHEMA = T.StructType(
+    _POSITION_FIELDS
+    + [T.StructField("timestamp", T.TimestampType())]
+    + _FEATURE_FIELDS
+    + [T.StructField("prediction", T.IntegerType()), T.StructField("p_positive", T.DoubleType())]
+)
+
+
+def live_predict_board(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
+    """The live page: class counts with totals, plus its side panels.
+
+    Messages are validated and scored once, by the query that appends them to the
+    scored history (an exactly-once Parquet sink). The board, the probability
+    distribution and the latest verdict are streams over that history, so the JSON
+    parse and the model run once per message however many panels there are. With
+    ``processing_time`` the queries keep running side by side; otherwise the history is
+    brought up to date first and the panels then catch up with it.
+    """
     out = job_dir(spark, "live_predict_board")
-    scored = _scored_stream(spark, data_dir)
-    timed = _scored_stream(spark, data_dir, with_time=True)
-    queries = [
-        start(monitors.class_counts(scored), f"{out}/cp_board", batch=monitors.board_writer(f"{out}/board", BOARD_NAMES), mode="complete"),
-        start(scored, f"{out}/cp_history", sink=f"{out}/history"),
-        start(scored, f"{out}/cp_distribution", batch=monitors.distribution_writer(f"{out}/dist_history", f"{out}/distribution")),
-        start(monitors.latest(timed, FEATURES), f"{out}/cp_latest", batch=monitors.latest_writer(f"{out}/latest"), mode="complete"),
+    history = f"{out}/history"
+    scorer = start(
+        _scored_stream(spark, data_dir, with_time=True), f"{out}/cp_history", sink=history, processing_time=processing_time
+    )
+    if processing_time is None:
+        await_all(scorer)
+    scored = spark.readStream.schema(TIMED_SCORED_SCHEMA).parquet(history)
+    panels = [
+        start(
+            monitors.class_counts(scored), f"{out}/cp_board", batch=monitors.board_writer(f"{out}/board", BOARD_NAMES),
+            mode="complete", processing_time=processing_time,
+        ),
+        start(
+            scored.select("p_positive"), f"{out}/cp_distribution",
+            batch=monitors.distribution_writer(f"{out}/dist_history", f"{out}/distribution"), processing_time=processing_time,
+        ),
+        start(
+            monitors.latest(scored, FEATURES), f"{out}/cp_latest", batch=monitors.latest_writer(f"{out}/latest"),
+            mode="complete", processing_time=processing_time,
+        ),
     ]
-    await_all(*queries)
+    await_all(*panels)
     return _read(
         spark, f"{out}/board", "prediction int, label string, n bigint, total bigint, positive bigint, negative bigint"
     )

@@ -173,3 +173,16 @@ def test_score_messages_skips_rejects(spark, fitted):
     ).withColumn("timestamp", F.current_timestamp())
     assert score_messages(df, fs.models[1]).count() == 0
     assert payloads.rejected(payloads.with_validation(df, FEATURES)).count() == 2
+
+
+def test_live_board_matches_scored_batch(spark, sf0001):
+    from clinscore.plans import live
+
+    board = live.live_predict_board(spark, sf0001)
+    scored = live.score_stream(spark, sf0001)
+    expected = {r.prediction: r.n for r in scored.groupBy("prediction").agg(F.count("*").alias("n")).collect()}
+    rows = board.collect()
+    assert {r.prediction: r.n for r in rows} == expected
+    total = sum(expected.values())
+    assert all(r.total == total for r in rows)
+    assert all(r.positive == expected.get(1, 0) and r.negative == expected.get(0, 0) for r in rows)
