@@ -98,3 +98,38 @@ def roc_auc_binned(df: DataFrame, score: str, label: str, group: str | None = No
     before = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     j = per_bin.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0)).cast("double"))
     return _auc_from(j, g)
+
+
+def calibration_bins(df: DataFrame, prob: str, label: str, bins: int = 10) -> DataFrame:
+    """Reliability table: per equal-width probability bin over [0, 1], the rows, the
+    mean predicted probability and the observed share of label 1.
+
+    Bin i holds ``i/bins <= p < (i+1)/bins``; p = 1 falls in the last bin. Every bin is
+    listed, empty ones with n = 0 and null means. Rows with a null probability or a
+    label other than 0/1 are left out. The aggregation is a fixed number of keys, so it
+    combines map-side and the shuffle carries at most ``bins`` rows per task.
+    """
+    p, y = F.col(prob), F.col(label)
+    b = F.least(F.floor(p * bins).cast("int"), F.lit(bins - 1))
+    per_bin = (
+        df.where(p.isNotNull() & y.isin(0, 1))
+        .groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(y == 1, 1)).alias("positives"),
+            F.avg(p).alias("mean_predicted"),
+        )
+    )
+    # The bin grid: a fixed number of rows, independent of the data.
+    grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    out = grid.join(F.broadcast(per_bin), "bin", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return out.select(
+        "bin",
+        (F.col("bin") / bins).alias("lo"),
+        ((F.col("bin") + 1) / bins).alias("hi"),
+        n.alias("n"),
+        F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),
+        "mean_predicted",
+        F.when(n > 0, F.col("positives") / n).alias("observed_rate"),
+    ).orderBy("bin")

@@ -176,3 +176,17 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC-AUC of each feature from at most 1000 ordered score bins."""
     return evaluation.roc_auc_binned(_feature_scores(spark, data_dir), "score", "label", group="column_name")
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Calibration of the saved winner on its held-out rows.
+
+    The distinct test records (the ones the split kept out of training) are scored with
+    the saved pipeline; per tenth of the class-1 probability the table gives the rows,
+    the mean predicted probability and the observed positive rate. A well-calibrated
+    model has the two close in every bin.
+    """
+    model = ensure_model(spark, data_dir)
+    test = usable_records(spark, data_dir).where(~prepare.split_flag(F.col("record_id"), 42))
+    scored = models.score(prepare.dedupe(test), model, FEATURES, keep=["record_id", LABEL])
+    return evaluation.calibration_bins(scored, "p_positive", LABEL, bins)

@@ -186,3 +186,34 @@ def test_live_board_matches_scored_batch(spark, sf0001):
     total = sum(expected.values())
     assert all(r.total == total for r in rows)
     assert all(r.positive == expected.get(1, 0) and r.negative == expected.get(0, 0) for r in rows)
+
+
+def test_calibration_bins_match_brute_force(spark):
+    from clinscore.operators.evaluation import calibration_bins
+
+    # Made-up scores: edge probabilities, a null score, a label outside 0/1, empty bins.
+    rows = [(0.0, 0), (0.05, 1), (0.1, 0), (0.19, 1), (0.55, 1), (0.55, 0), (0.999, 1), (1.0, 1), (None, 1), (0.3, 2)]
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = {r.bin: r for r in calibration_bins(df, "p", "y", 10).collect()}
+    assert sorted(got) == list(range(10))
+    for b in range(10):
+        members = [(p, y) for p, y in rows if p is not None and y in (0, 1) and min(int(p * 10), 9) == b]
+        r = got[b]
+        assert r.n == len(members) and r.positives == sum(y for _, y in members)
+        assert r.lo == pytest.approx(b / 10) and r.hi == pytest.approx((b + 1) / 10)
+        if members:
+            assert r.mean_predicted == pytest.approx(sum(p for p, _ in members) / len(members))
+            assert r.observed_rate == pytest.approx(sum(y for _, y in members) / len(members))
+        else:
+            assert r.mean_predicted is None and r.observed_rate is None
+
+
+def test_calibration_of_saved_model_covers_test_rows(spark, sf0001):
+    from clinscore.plans import training
+
+    cal = training.calibration_bins(spark, sf0001)
+    rows = training.usable_records(spark, sf0001)
+    held_out = prepare.dedupe(rows.where(~prepare.split_flag(F.col("record_id"), 42)))
+    assert cal.count() == 10
+    assert cal.agg(F.sum("n")).first()[0] == held_out.count()
+    assert cal.agg(F.sum("positives")).first()[0] == held_out.where("Outcome = 1").count()
