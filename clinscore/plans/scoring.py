@@ -7,7 +7,7 @@ record_id first, a shuffle on a near-unique key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clinscore.functions.text import class_name, confidence, console_line, page_text
 from clinscore.operators import models, prepare
@@ -15,6 +15,7 @@ from clinscore.plans.tables import spec
 from clinscore.plans.training import ensure_model, usable_records
 from clinscore.schema import FEATURES
 from clinscore.storage import job_dir, model_dir
+from clinscore.streaming.monitors import utc_day
 
 
 def _scored_records(spark: SparkSession, data_dir: str, distinct: bool = True, keep=("record_id",)) -> DataFrame:
@@ -125,3 +126,34 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
         detail = st.getStatement() if hasattr(st, "getStatement") else None
         rows.append((i, type(st).__name__, detail))
     return spark.createDataFrame(rows, "stage int, kind string, detail string")
+
+
+def score_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting site and UTC day of recording: scored records, predicted positives,
+    the mean class-1 probability, and how far that mean lies from the same day's mean
+    over all sites.
+
+    A site whose readings drift (a miscalibrated device, a changed intake) shows as a
+    run of days with a large ``drift``. Distinct usable records are scored with the
+    saved pipeline; the per-(site, day) sums combine map-side, so a site holding most
+    of the rows never lands whole in one task, and the day mean is a window over that
+    small aggregate.
+    """
+    scored = _scored_records(spark, data_dir, keep=("record_id", "site_code", "recorded_at"))
+    per = scored.groupBy("site_code", utc_day("recorded_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("prediction") == 1, 1)).alias("positives"),
+        F.sum("p_positive").alias("_sum_p"),
+    )
+    day = Window.partitionBy("day")
+    day_mean = F.sum("_sum_p").over(day) / F.sum("records").over(day)
+    mean = F.col("_sum_p") / F.col("records")
+    return per.select(
+        "site_code",
+        "day",
+        "records",
+        "positives",
+        mean.alias("mean_p_positive"),
+        day_mean.alias("day_mean_p_positive"),
+        (mean - day_mean).alias("drift"),
+    )

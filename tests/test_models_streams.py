@@ -217,3 +217,26 @@ def test_calibration_of_saved_model_covers_test_rows(spark, sf0001):
     assert cal.count() == 10
     assert cal.agg(F.sum("n")).first()[0] == held_out.count()
     assert cal.agg(F.sum("positives")).first()[0] == held_out.where("Outcome = 1").count()
+
+
+def test_score_drift_by_site_matches_brute_force(spark, sf0001):
+    from clinscore.plans import scoring
+    from clinscore.plans.tables import patient_records
+
+    got = scoring.score_drift_by_site(spark, sf0001).toPandas()
+    scored = scoring.positive_probability(spark, sf0001).toPandas()
+    meta = patient_records(spark, sf0001).select("record_id", "site_code", "recorded_at").dropDuplicates(["record_id"]).toPandas()
+    df = scored.merge(meta, on="record_id")
+    ts = df["recorded_at"]
+    df["day"] = (ts.dt.tz_convert("UTC") if ts.dt.tz is not None else ts).dt.date
+    exp = df.groupby(["site_code", "day"], dropna=False).agg(
+        records=("p_positive", "size"), positives=("prediction", "sum"), mean_p_positive=("p_positive", "mean")
+    ).reset_index()
+    day = df.groupby("day")["p_positive"].mean()
+    exp["drift"] = exp["mean_p_positive"] - exp["day"].map(day)
+    assert len(got) == len(exp) and got["records"].sum() == len(df)
+    m = exp.merge(got, on=["site_code", "day"], suffixes=("", "_got"))
+    assert len(m) == len(exp)
+    assert (m["records"] == m["records_got"]).all() and (m["positives"] == m["positives_got"]).all()
+    assert m["mean_p_positive"].values == pytest.approx(m["mean_p_positive_got"].values)
+    assert m["drift"].values == pytest.approx(m["drift_got"].values)
