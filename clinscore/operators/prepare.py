@@ -129,3 +129,30 @@ def scale(train: DataFrame, rows: DataFrame, features=FEATURES, keep=("record_id
 def dedupe(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per key; for tables whose repeated keys are identical copies."""
     return df.dropDuplicates([key])
+
+
+def repeats(df: DataFrame, cols, source: str, position: str) -> DataFrame:
+    """Value combinations of ``cols`` that occur more than once, within or across sources.
+
+    One row per repeated combination: the values, ``occurrences``, the number of
+    distinct ``sources`` they occur in and the first (source, position) holding them.
+    Nulls compare equal. Counting is two-level (per combination and source, then per
+    combination), both with map-side partial aggregation, so a combination repeated in
+    a third of all rows still spreads over many tasks until its final single row.
+    """
+    cols = list(cols)
+    per_source = df.groupBy(*cols, source).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(position).alias("_first")
+    )
+    out = per_source.groupBy(*cols).agg(
+        F.sum("_n").alias("occurrences"),
+        F.count(F.lit(1)).alias("sources"),
+        F.min(F.struct(F.col(source).alias("s"), F.col("_first").alias("p"))).alias("_at"),
+    )
+    return out.where(F.col("occurrences") > 1).select(
+        *cols,
+        F.col("occurrences").cast("bigint"),
+        F.col("sources").cast("bigint"),
+        F.col("_at.s").alias(f"first_{source}"),
+        F.col("_at.p").alias(f"first_{position}"),
+    )

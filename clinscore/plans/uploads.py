@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clinscore.operators import profile
+from clinscore.operators import prepare, profile
 from clinscore.plans.tables import csv_uploads
 from clinscore.schema import FEATURES, LABEL
 from clinscore.sources import uploads
@@ -82,3 +82,16 @@ def explore_upload(spark: SparkSession, data_dir: str) -> DataFrame:
         "p75",
         "max",
     )
+
+
+def upload_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that accepted upload lines would add more than once.
+
+    Lines are compared by the values they bind to (features and label), so the same
+    reading written with columns in another order, other spacing or another number
+    format still counts as a repeat. One row per repeated record: its values, how many
+    lines hold it, in how many uploads, and the first upload and line holding it. Run
+    before ingestion, it shows what a dedupe on the records table would remove.
+    """
+    rows = uploads.ingest(csv_uploads(spark, data_dir))
+    return prepare.repeats(rows, PROFILE_COLUMNS, "upload_id", "line_no").withColumnRenamed("sources", "uploads")

@@ -211,3 +211,39 @@ def test_read_csv_file_infers_doubles(spark, tmp_path):
     assert [tuple(r) for r in df.collect()] == [(31.0, 1), (2.5, None)]
     with pytest.raises(FileNotFoundError):
         read_csv(spark, None)
+
+
+def test_repeated_upload_records_match_brute_force(spark):
+    from collections import defaultdict
+
+    from clinscore.operators import prepare
+    from clinscore.schema import FEATURES, LABEL
+
+    cols = [*FEATURES, LABEL]
+    head = ",".join(cols)
+    moved = ",".join([LABEL, *FEATURES])
+    # Made-up uploads: the same reading in two column orders, with 1 and 1.0, NA cells,
+    # a repeat inside one upload and a rejected line that must not count.
+    lines = [
+        (1, "a.csv", 1, head),
+        (1, "a.csv", 2, "1,85,66,29,0,26.6,0.351,31,0"),
+        (1, "a.csv", 3, "1,85,66,29,0,26.6,0.351,31,0"),
+        (1, "a.csv", 4, "6,148,72,35,NA,33.6,0.627,50,1"),
+        (1, "a.csv", 5, "6,148,72,35,NA,33.6,0.627,50,x"),
+        (2, "b.csv", 1, moved),
+        (2, "b.csv", 2, "1.0,6,148,72,35,,33.6,0.627,50"),
+        (2, "b.csv", 3, "0,1.0,85,66,29,0,26.6,0.351,31"),
+        (2, "b.csv", 4, "0,2,90,70,20,0,30.0,0.5,40"),
+    ]
+    upl = spark.createDataFrame(lines, "upload_id bigint, file_name string, line_no int, line string")
+    rows = uploads.ingest(upl)
+    got = {tuple(r[c] for c in cols): r for r in prepare.repeats(rows, cols, "upload_id", "line_no").collect()}
+    seen = defaultdict(list)
+    for r in rows.collect():
+        seen[tuple(r[c] for c in cols)].append((r.upload_id, r.line_no))
+    want = {k: v for k, v in seen.items() if len(v) > 1}
+    assert set(got) == set(want) and len(want) == 2
+    for k, at in want.items():
+        g = got[k]
+        assert g.occurrences == len(at) and g.sources == len({u for u, _ in at})
+        assert (g.first_upload_id, g.first_line_no) == min(at)
