@@ -69,6 +69,8 @@ def resume_positions(commits: DataFrame, log: DataFrame) -> DataFrame:
     )
     cuts = pos.groupBy(*_PART).agg(F.array_sort(F.collect_set("position")).alias("cuts"))
     seg = F.size(F.filter(F.col("cuts"), lambda c: c <= F.col("offset")))
+    # cuts has one row per log partition holding at most one position per group, a size
+    # fixed by the topic layout and the group count, so it is broadcast to the log scan.
     counted = (
         log.select(*_PART, "offset")
         .join(F.broadcast(cuts), _PART)

@@ -34,6 +34,12 @@ SCORED_SCHEMA = T.StructType(
     + _FEATURE_FIELDS
     + [T.StructField("prediction", T.IntegerType()), T.StructField("p_positive", T.DoubleType())]
 )
+TIMED_SCORED_SCHEMA = T.StructType(
+    _POSITION_FIELDS
+    + [T.StructField("timestamp", T.TimestampType())]
+    + _FEATURE_FIELDS
+    + [T.StructField("prediction", T.IntegerType()), T.StructField("p_positive", T.DoubleType())]
+)
 CONSUMER_SCHEMA = T.StructType(
     SCORED_SCHEMA.fields
     + [T.StructField("confidence", T.DoubleType()), T.StructField("verdict", T.StringType())]
@@ -158,14 +164,6 @@ def daily_prediction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-TIMED_SCORED_SCHEMA = T.StructType(
-    _POSITION_FIELDS
-    + [T.StructField("timestamp", T.TimestampType())]
-    + _FEATURE_FIELDS
-    + [T.StructField("prediction", T.IntegerType()), T.StructField("p_positive", T.DoubleType())]
-)
-
-
 def live_predict_board(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
     """The live page: class counts with totals, plus its side panels.
 

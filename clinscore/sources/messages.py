@@ -109,6 +109,7 @@ def stream_latest(spark: SparkSession, path: str, topic: str | None = None) -> D
     """
     ends = log_end(read_log(spark, path, topic))
     stream = log_stream(spark, path, topic)
+    # One row per log partition: its size follows the topic layout, not the messages.
     j = stream.join(F.broadcast(ends), ["topic", "partition"], "left")
     return j.where(F.col("log_end").isNull() | (F.col("offset") >= F.col("log_end"))).select(*KAFKA_COLUMNS)
 
