@@ -219,13 +219,16 @@ def test_calibration_of_saved_model_covers_test_rows(spark, sf0001):
     assert cal.agg(F.sum("positives")).first()[0] == held_out.where("Outcome = 1").count()
 
 
-def test_score_drift_by_site_matches_brute_force(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_score_drift_by_site_matches_brute_force(spark, data_root, folder):
     from clinscore.plans import scoring
     from clinscore.plans.tables import patient_records
 
-    got = scoring.score_drift_by_site(spark, sf0001).toPandas()
-    scored = scoring.positive_probability(spark, sf0001).toPandas()
-    meta = patient_records(spark, sf0001).select("record_id", "site_code", "recorded_at").dropDuplicates(["record_id"]).toPandas()
+    tables = os.path.join(data_root, folder)
+
+    got = scoring.score_drift_by_site(spark, tables).toPandas()
+    scored = scoring.positive_probability(spark, tables).toPandas()
+    meta = patient_records(spark, tables).select("record_id", "site_code", "recorded_at").dropDuplicates(["record_id"]).toPandas()
     df = scored.merge(meta, on="record_id")
     ts = df["recorded_at"]
     df["day"] = (ts.dt.tz_convert("UTC") if ts.dt.tz is not None else ts).dt.date
