@@ -7,10 +7,9 @@ so every executor and a restarted driver can reach it.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ROOT = "clinscore"
 
@@ -18,20 +17,22 @@ _ROOT = "clinscore"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, read from the session.
 
-    When none is configured and Spark runs in local mode, a fresh local folder is made
-    and registered as the checkpoint folder; on a cluster an unset folder is an error,
-    since executors and a restarted driver must all reach it.
+    ``spark.checkpoint.dir`` names it; a session without that setting uses a folder in
+    its warehouse, which executors and a restarted driver reach as well.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not d:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-            )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clinscore-"))
-        d = sc.getCheckpointDir()
-    return d.rstrip("/")
+    return (d or f"{spark.conf.get('spark.sql.warehouse.dir')}/_{_ROOT}").rstrip("/")
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet in a fresh shared folder and read back.
+
+    This cuts the lineage: later steps read the files, also after executors are lost.
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
