@@ -159,11 +159,11 @@ def cut_repeated(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int =
     texts = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(_LAST_ID)).cast("double").alias("place"))
     inner = texts.approxQuantile("place", [k / chunks for k in range(1, chunks)], 0.1 / chunks) if chunks > 1 and ids else []
     splits = [float("-inf"), *sorted(set(inner)), float("inf")]
-    dealt = (
-        Bucketizer(splits=splits, inputCol="place", outputCol="chunk")
-        .transform(texts)
-        .select("doc_id", "text", F.col("chunk").cast("int").alias("chunk"))
-    )
+    if len(splits) > 2:
+        texts = Bucketizer(splits=splits, inputCol="place", outputCol="chunk").transform(texts)
+    else:
+        texts = texts.withColumn("chunk", F.lit(0))
+    dealt = texts.select("doc_id", "text", F.col("chunk").cast("int").alias("chunk"))
     marks = (
         dealt.groupBy("chunk")
         .applyInArrow(lambda chunk: _send(chunk, window, chunks), "bucket int, chunk int, edges binary")
@@ -182,6 +182,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents with repeated passages cut; other columns stay, documents left empty go."""
-    cut = cut_repeated(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("_text"), F.lit(True).alias("_cut"))
-    left = docs.join(cut, "doc_id", "left").withColumn("text", F.when(F.col("_cut"), F.col("_text")).otherwise(F.col("text")))
-    return left.where("_cut is null or text <> ''").select(docs.columns)
+    cut = cut_repeated(docs).where("n_removed > 0").select(F.col("doc_id").alias("id"), F.struct("text").alias("cut"))
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row")).join(cut.dropDuplicates(["id"]), "id", "left")
+    text = F.when(F.col("cut").isNotNull(), F.col("cut.text")).otherwise(F.col("row.text")).alias("text")
+    left = rows.where("cut is null or cut.text <> ''")
+    return left.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
