@@ -25,7 +25,7 @@ RULES: dict[str, str] = {
     "symbols": "10 * regexp_count(text, '[#*$%&|<>]') > n_words",
     "shouting": "5 * regexp_count(text, '!!') > n_words",
     "repeated lines": "2 * n_dup_lines > n_lines",
-    "repeated words": "5 * n_repeat_words > n_words",
+    "repeated words": "3 * n_repeat_words > n_words",
     "word length": "word_chars < 2 * n_words or word_chars > 25 * n_words",
 }
 """What each rule rejects."""
