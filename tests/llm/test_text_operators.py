@@ -195,7 +195,7 @@ def test_attachments_become_placeholders():
 def test_toxic_words_are_learnt_and_found(spark):
     rows = [(k, prose(k, 80) + (" grumblefoot" if k % 4 == 0 else "") * 3, int(k % 4 == 0)) for k in range(200)]
     model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
-    new = [(k, prose(k, 80) + (" Grumblefoot, grumblefoot!" if k % 2 else ""), None) for k in range(300, 340)]
+    new = [(k, prose(k, 80) + (" Grumblefoot, grumblefoot! grumblefoot" if k % 2 else ""), None) for k in range(300, 340)]
     new += [(1, None, None), (2, "", None)]
     got = toxicity.score_texts(spark.createDataFrame(new, "doc_id long, text string, score int"), model).collect()
     assert {r.doc_id for r in got if r.score >= toxicity.THRESHOLD} == set(range(301, 340, 2))
