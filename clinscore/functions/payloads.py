@@ -7,6 +7,8 @@ expressions serve batch tables and streams.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from clinscore.schema import FEATURES
@@ -21,7 +23,25 @@ def _parse(text: Column, features) -> Column:
     schema = T.StructType(
         [T.StructField(c, T.DoubleType()) for c in features] + [T.StructField(_CORRUPT, T.StringType())]
     )
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+    return F.from_json(text, schema, options)
+
+
+def _one_value(text: Column) -> Column:
+    """Whether the text is exactly one JSON value.
+
+    The parser ignores what follows a value, so the text is put in an array before a
+    digest of itself, which no text can anticipate; both must come out.
+    """
+    digest = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(items) == 2) & (F.get(items, F.lit(1)) == digest), F.lit(False))
+
+
+def _quoted_number(text: Column, value: Column, name: str) -> Column:
+    """Whether a field that parsed as NaN or infinite is in fact a string such as ``"NaN"``."""
+    odd = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.coalesce(odd & text.rlike(f'"{re.escape(name)}"\\s*:\\s*"'), F.lit(False))
 
 
 def payload_text(value: str | Column = "value") -> Column:
@@ -43,14 +63,17 @@ def with_parsed(df: DataFrame, features=FEATURES, value: str = "value") -> DataF
     text = v.cast("string")
     probe = F.struct(
         (v.isNull() | (F.octet_length(v) == 0)).alias("_empty"),
-        F.coalesce(F.is_valid_utf8(text), F.lit(False)).alias("_utf8"),
+        (F.coalesce(F.is_valid_utf8(text), F.lit(False)) & _one_value(text)).alias("_whole"),
         _parse(text, features).alias("_parsed"),
     )
     staged = df.select("*", F.inline(F.array(probe)))
+    quoted = F.lit(False)
+    for c in features:
+        quoted = quoted | _quoted_number(text, F.col("_parsed").getField(c), c)
     status = (
         F.when(F.col("_empty"), F.lit(EMPTY))
-        .when(~F.col("_utf8") | F.col("_parsed").isNull(), F.lit(CORRUPT))
-        .when(F.col("_parsed").getField(_CORRUPT).isNotNull(), F.lit(CORRUPT))
+        .when(~F.col("_whole") | F.col("_parsed").isNull(), F.lit(CORRUPT))
+        .when(F.col("_parsed").getField(_CORRUPT).isNotNull() | quoted, F.lit(CORRUPT))
         .otherwise(F.lit("ok"))
     )
     return staged.select(*df.columns, status.alias("_status"), "_parsed")
@@ -76,9 +99,9 @@ def conform_messages(df: DataFrame, features=FEATURES, value: str = "value", kee
     """
     v = F.col(value)
     text = v.cast("string")
-    whole = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+    whole = F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & _one_value(text)
     parsed = _parse(text, features)
-    return df.select(*keep, *[F.when(whole, parsed.getField(c)).alias(c) for c in features])
+    return df.select(*keep, *[F.when(whole & ~_quoted_number(text, parsed.getField(c), c), parsed.getField(c)).alias(c) for c in features])
 
 
 def rejection_reason(status: Column, features=FEATURES, parsed: Column | None = None) -> Column:

@@ -27,6 +27,9 @@ from clinscore.storage import path_exists
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
 
+TRAIN_PARTITIONS = 32
+"""Partitions of the training rows, whatever the number of cores; raise it for larger tables."""
+
 
 @dataclass(frozen=True)
 class Candidate:
@@ -152,8 +155,9 @@ def fit_candidates(
     scaler_model = scaler().fit(asm.transform(fill.transform(train_in)))
     prefix = PipelineModel([fill, asm, scaler_model])
     train_ready = prefix.transform(train_in).select("_key", label, "scaledFeatures")
-    # Every classifier passes over these rows many times: spread them over all cores once.
-    train_ready = spread(train_ready).persist(StorageLevel.MEMORY_AND_DISK)
+    # A forest draws its samples partition by partition: with rows dealt and sorted by key, the
+    # same data and seed give the same forest on any cluster.
+    train_ready = train_ready.repartition(TRAIN_PARTITIONS, "_key").sortWithinPartitions("_key").persist(StorageLevel.MEMORY_AND_DISK)
     cached = [train_ready]
     models: dict[int, PipelineModel] = {}
     for c in candidates:

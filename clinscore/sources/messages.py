@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from clinscore.storage import job_dir, path_exists
 from clinscore.schema import MESSAGE_SCHEMA
 
 KAFKA_COLUMNS = ("topic", "partition", "offset", "timestamp", "key", "value")
@@ -86,7 +87,7 @@ def kafka_stream(
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", "true")
     )
     if max_offsets_per_trigger:
         r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -100,14 +101,19 @@ def log_end(log: DataFrame) -> DataFrame:
     return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
 
 
-def stream_latest(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
-    """Only messages that arrive after this call, the backlog ignored.
+def stream_latest(spark: SparkSession, path: str, topic: str | None = None, ends_path: str | None = None) -> DataFrame:
+    """Only messages that arrive after the first start, the backlog ignored.
 
-    The end of every partition is measured once, now (a small aggregate, one row per
+    The end of every partition is measured once (a small aggregate, one row per
     partition), and the stream keeps messages at or past it; a partition that did not
-    exist yet starts at its beginning. On Kafka use ``kafka_stream(..., starting='latest')``.
+    exist yet starts at its beginning. The ends are stored at ``ends_path``, kept beside
+    the query's checkpoint; a restart reads them there, so messages that arrived while the
+    query was stopped are delivered. On Kafka use ``kafka_stream(..., starting='latest')``.
     """
-    ends = log_end(read_log(spark, path, topic))
+    ends_path = ends_path or job_dir(spark, "stream_latest")
+    if not path_exists(spark, f"{ends_path}/_SUCCESS"):
+        log_end(read_log(spark, path, topic)).write.mode("overwrite").parquet(ends_path)
+    ends = spark.read.parquet(ends_path)
     stream = log_stream(spark, path, topic)
     # One row per log partition: its size follows the topic layout, not the messages.
     j = stream.join(F.broadcast(ends), ["topic", "partition"], "left")

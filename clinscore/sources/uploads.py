@@ -15,13 +15,13 @@ from clinscore.schema import FEATURES, LABEL
 
 # A decimal number as written in uploaded files: optional sign, digits with an optional
 # fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 MISSING_COLUMN, CELL_COUNT, NOT_NUMBER = "missing_column", "cell_count", "not_number"
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def _cells(text: Column) -> Column:

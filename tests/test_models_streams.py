@@ -243,3 +243,25 @@ def test_score_drift_by_site_matches_brute_force(spark, data_root, folder):
     assert (m["records"] == m["records_got"]).all() and (m["positives"] == m["positives_got"]).all()
     assert m["mean_p_positive"].values == pytest.approx(m["mean_p_positive_got"].values)
     assert m["drift"].values == pytest.approx(m["drift_got"].values)
+
+
+def test_messages_sent_during_a_stop_arrive_after_the_restart(spark, tmp_path):
+    from clinscore.sources.messages import MESSAGE_SCHEMA, stream_latest
+
+    log, ends, out = (str(tmp_path / n) for n in ("log", "ends", "out"))
+
+    def send(first, last):
+        rows = [("t", 0, k, None, None, b"x") for k in range(first, last)]
+        by_name = [dict(zip(("topic", "partition", "offset", "timestamp", "key", "value"), r, strict=True)) for r in rows]
+        spark.createDataFrame([tuple(r.get(f.name) for f in MESSAGE_SCHEMA) for r in by_name], MESSAGE_SCHEMA).write.mode("append").parquet(log)
+
+    def read():
+        stream = stream_latest(spark, log, ends_path=ends)
+        query = stream.writeStream.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True).start(out)
+        query.awaitTermination()
+        return sorted(r.offset for r in spark.read.schema(MESSAGE_SCHEMA).parquet(out).collect())
+
+    send(0, 5)
+    assert read() == []
+    send(5, 9)
+    assert read() == [5, 6, 7, 8]
