@@ -150,8 +150,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(buckets.drop("n"), "band"), "near_dedup")
 
+    # Texts are shuffled once; the comparisons below read only those that share a bucket.
+    texts = written(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "near_dedup")
+
     stars = shared.where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = written(confirmed(stars, docs, percent), "near_dedup")
+    links = written(confirmed(stars, texts, percent), "near_dedup")
     found = smallest_reachable(links)
 
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -173,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
-    more = written(confirmed(rest, docs, percent), "near_dedup")
+    more = written(confirmed(rest, texts, percent), "near_dedup")
     if not more.isEmpty():
         found = smallest_reachable(links.union(more))
 
