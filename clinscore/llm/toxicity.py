@@ -135,19 +135,32 @@ def chance_free(n_words: int, segments: list[float]) -> float:
     return math.exp(-n_words * math.exp(-joint))
 
 
+def _scored(texts: pa.Array, known: _WordScores) -> tuple[list[float], list[list[dict]]]:
+    """Score and passages of each text."""
+    find, totals, found = re.compile(WORD).findall, [], []
+    for text in texts:
+        words = find((text.as_py() or "").translate(_LOWER))
+        values = np.fromiter(map(known.__getitem__, words), float, len(words))
+        places = np.flatnonzero(values)
+        segments = maximal_segments(places.tolist(), values[places].tolist(), known.model.other)
+        totals.append(chance_free(len(words), [s for _, _, s in segments]))
+        found.append([{"start": a, "n_words": b - a, "score": s} for a, b, s in segments])
+    return totals, found
+
+
 def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    find, known = re.compile(WORD).findall, _WordScores(model)
+    known = _WordScores(model)
     for batch in batches:
-        totals, found = [], []
-        for text in batch.column(0):
-            words = find((text.as_py() or "").translate(_LOWER))
-            values = np.fromiter(map(known.__getitem__, words), float, len(words))
-            places = np.flatnonzero(values)
-            segments = maximal_segments(places.tolist(), values[places].tolist(), model.other)
-            totals.append(chance_free(len(words), [s for _, _, s in segments]))
-            found.append([{"start": a, "n_words": b - a, "score": s} for a, b, s in segments])
+        totals, found = _scored(batch.column(0), known)
         added = [pa.array(totals, pa.float64()), pa.array(found, _PASSAGES)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[1:], *added], names=[*batch.schema.names[1:], "score", "passages"])
+        yield pa.RecordBatch.from_arrays([batch.column(1), *added], names=["doc_id", "score", "passages"])
+
+
+def _clean(batches: Iterator[pa.RecordBatch], model: ToxicityModel, column: int) -> Iterator[pa.RecordBatch]:
+    known = _WordScores(model)
+    for batch in batches:
+        totals, _ = _scored(batch.column(column), known)
+        yield batch.filter(pa.array([t < THRESHOLD for t in totals], pa.bool_()))
 
 
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("n_words", pa.int64()), ("score", pa.float64())]))
@@ -186,5 +199,4 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Documents that score below the threshold, with their columns unchanged."""
-    toxic = score_texts(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return docs.mapInArrow(partial(_clean, model=model, column=docs.columns.index("text")), docs.schema)
