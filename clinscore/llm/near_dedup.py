@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinscore.llm.components import smallest_reachable
@@ -35,10 +35,10 @@ PERCENT = 75
 BANDS = 32
 PERMUTATIONS_PER_BAND = 2
 
-SKETCH_BITS = 128
-SKETCH_AGREE = 91
-"""Of 128 one-bit signature values, pairs at the threshold agree on 112, give or take
-3.7; fewer than 91 (over five deviations) rules a pair out."""
+SKETCH_VALUES = 128
+SKETCH_AGREE = 73
+"""Of 128 four-bit signature values, pairs at the threshold agree on 98, give or take
+4.8; fewer than 73 (over five deviations) rules a pair out."""
 
 
 def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -61,7 +61,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
                 if not n:
                     digests.append(None)
                     keys.append(None)
-                    sketches.append((None, None))
+                    sketches.append(None)
                     continue
                 values = np.empty((count, 2), np.uint64)
                 for at in range(0, len(shingles), 4096):
@@ -75,8 +75,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
                 for value in band.T:
                     total = mix(total * np.uint64(0x9E3779B97F4A7C15) + value)
                 keys.append(total.view(np.int64))
-                bits = np.resize((band.ravel() >> np.uint64(17)) & np.uint64(1), SKETCH_BITS).astype(np.uint8)
-                sketches.append(np.packbits(bits).view(np.int64))
+                parts = np.resize((band.ravel() >> np.uint64(17)) & np.uint64(15), SKETCH_VALUES).astype(np.uint8)
+                sketches.append((parts[::2] << 4 | parts[1::2]).view(np.int64))
                 twice = [int(mix(shingles + np.uint64(k)).sum(dtype=np.uint64)) for k in (1, 2)]
                 digests.append(b"".join(x.to_bytes(8, "little") for x in twice))
             yield pa.RecordBatch.from_arrays(
@@ -85,21 +85,31 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array(keys, pa.list_(pa.int64())),
-                    pa.array([s[0] for s in sketches], pa.int64()),
-                    pa.array([s[1] for s in sketches], pa.int64()),
+                    pa.array(sketches, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "bands", "sketch_a", "sketch_b"],
+                names=["doc_id", "n_shingles", "digest", "bands", "sketch"],
             )
 
 
 def signatures(docs: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Per document: set size, a 128-bit digest of the set, band keys and a bit sketch."""
+    """Per document: set size, a 128-bit digest of the set, band keys and a sketch."""
     return docs.select("doc_id", "text").mapInArrow(
         partial(_signatures, bands=bands),
-        "doc_id long, n_shingles long, digest binary, bands array<long>, sketch_a long, sketch_b long",
+        "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>",
     )
 
 
+def _agreeing(a: str, b: str) -> Column:
+    """How many of two sketches' four-bit values are equal."""
+    differ = F.lit(0)
+    for k in range(SKETCH_VALUES // 16):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        differ = differ + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return SKETCH_VALUES - differ
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     last_id, last = None, None
     for batch in batches:
@@ -143,10 +153,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     signed = written(signatures(docs, bands), "near_dedup")
     usable = signed.where("doc_id is not null and digest is not null")
     same = usable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    heads = written(
-        usable.join(same, "digest").where("doc_id = first").dropDuplicates(["digest"]).drop("digest", "first"), "near_dedup"
-    )
-    members = heads.select("doc_id", "n_shingles", "sketch_a", "sketch_b", F.explode("bands").alias("band"))
+    firsts = same.withColumnRenamed("first", "doc_id")
+    heads = written(usable.join(firsts, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"]).drop("digest"), "near_dedup")
+    members = heads.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(buckets.drop("n"), "band"), "near_dedup")
 
@@ -164,15 +173,17 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     placed = written(
         placed.join(heads_at, "head", "left").withColumn("head_component", F.coalesce("head_component", "head")), "near_dedup"
     )
-    apart = placed.where("component <> head_component")
+    # Buckets whose members are all linked already need no further comparison.
+    apart = F.col("component") != F.col("head_component")
+    unsettled = placed.join(placed.where(apart).select("band").distinct(), "band", "left_semi").where("doc_id <> head")
+    unsettled = written(unsettled.withColumn("apart", apart).join(heads.select("doc_id", "sketch"), "doc_id"), "near_dedup")
     rest = (
-        apart.alias("x")
-        .join(placed.alias("y"), "band")
-        .where("x.component <> y.component and y.doc_id <> y.head")
+        unsettled.where("apart")
+        .alias("x")
+        .join(unsettled.alias("y"), "band")
+        .where("x.component <> y.component and (x.doc_id < y.doc_id or not y.apart)")
         .where("100 * least(x.n_shingles, y.n_shingles) >= %d * greatest(x.n_shingles, y.n_shingles)" % percent)
-        .where(
-            "bit_count(x.sketch_a ^ y.sketch_a) + bit_count(x.sketch_b ^ y.sketch_b) <= %d" % (SKETCH_BITS - SKETCH_AGREE)
-        )
+        .where(_agreeing("x.sketch", "y.sketch") >= SKETCH_AGREE)
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
