@@ -7,10 +7,10 @@ evaluations fill a signature of a given length; both agree between two documents
 such pair is confirmed on the full sets.
 
 Copies never cost pairs: documents with equal sets are first folded into one
-representative. In a band's bucket every member is compared with the smallest one. Only
-members that these comparisons leave in another component are then compared with the
-rest of their bucket, behind a bound on the signature, so that no link between different
-texts that share a bucket is lost.
+representative. In a band's bucket every member is compared with the smallest one, and
+where that leaves some apart, with one of those. Only members that are still in another
+component are then compared with the rest of their bucket, behind a bound on the
+signature, so that no link between different texts that share a bucket is lost.
 
 With 32 bands of two permutations, two documents at the threshold of 0.75 share no
 bucket with a probability of about 5 in a million; more similar ones far less.
@@ -142,6 +142,34 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> Data
     )
 
 
+def _unsettled(shared: DataFrame, heads: DataFrame, found: DataFrame) -> DataFrame:
+    """Members, but for the head, of buckets in which some are ``apart`` from the head's component."""
+    own = found.select(F.col("id").alias("doc_id"), "component")
+    heads_at = found.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
+    placed = (
+        shared.join(own, "doc_id", "left")
+        .join(heads_at, "head", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+        .withColumn("apart", F.col("component") != F.coalesce("head_component", "head"))
+    )
+    placed = written(placed.drop("head_component"), "near_dedup")
+    members = placed.join(placed.where("apart").select("band").distinct(), "band", "left_semi").where("doc_id <> head")
+    return written(members.join(heads.select("doc_id", "sketch"), "doc_id"), "near_dedup")
+
+
+def _likely(some: DataFrame, members: DataFrame, percent: int, only: Column | None = None) -> DataFrame:
+    """Pairs (a, b) that share a bucket, lie in different components and may be similar enough."""
+    pairs = some.alias("x").join(members.alias("y"), "band").where("x.component <> y.component")
+    if only is not None:
+        pairs = pairs.where(only)
+    return (
+        pairs.where("100 * least(x.n_shingles, y.n_shingles) >= %d * greatest(x.n_shingles, y.n_shingles)" % percent)
+        .where(_agreeing("x.sketch", "y.sketch") >= SKETCH_AGREE)
+        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -166,27 +194,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     links = written(confirmed(stars, texts, percent), "near_dedup")
     found = smallest_reachable(links)
 
-    placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
-    heads_at = found.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    placed = written(
-        placed.join(heads_at, "head", "left").withColumn("head_component", F.coalesce("head_component", "head")), "near_dedup"
-    )
-    # Buckets whose members are all linked already need no further comparison.
-    apart = F.col("component") != F.col("head_component")
-    unsettled = placed.join(placed.where(apart).select("band").distinct(), "band", "left_semi").where("doc_id <> head")
-    unsettled = written(unsettled.withColumn("apart", apart).join(heads.select("doc_id", "sketch"), "doc_id"), "near_dedup")
-    rest = (
-        unsettled.where("apart")
-        .alias("x")
-        .join(unsettled.alias("y"), "band")
-        .where("x.component <> y.component and (x.doc_id < y.doc_id or not y.apart)")
-        .where("100 * least(x.n_shingles, y.n_shingles) >= %d * greatest(x.n_shingles, y.n_shingles)" % percent)
-        .where(_agreeing("x.sketch", "y.sketch") >= SKETCH_AGREE)
-        .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .distinct()
-    )
+    # A second member of each bucket settles most of what its smallest one leaves apart.
+    unsettled = _unsettled(shared, heads, found)
+    member = F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id", "n_shingles", "component", "sketch")
+    seconds = unsettled.where("apart").groupBy("band").agg(F.min(member).alias("m")).select("band", "m.*")
+    more = written(confirmed(_likely(seconds, unsettled, percent), texts, percent), "near_dedup")
+    if not more.isEmpty():
+        links = links.union(more)
+        found = smallest_reachable(links)
+        unsettled = _unsettled(shared, heads, found)
+
+    once = F.expr("x.doc_id < y.doc_id or not y.apart")
+    rest = _likely(unsettled.where("apart"), unsettled, percent, once)
     more = written(confirmed(rest, texts, percent), "near_dedup")
     if not more.isEmpty():
         found = smallest_reachable(links.union(more))

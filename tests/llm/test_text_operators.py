@@ -288,3 +288,15 @@ def test_empty_tables_give_empty_results(spark):
         toxicity.score_texts(none, toxicity.ToxicityModel({}, -1.0)),
     ):
         assert result.collect() == []
+
+
+def test_copies_far_from_their_smallest_member_are_linked(spark):
+    """Texts around a middle one that has the largest id: most pairs are below the threshold."""
+    base = LONG.split()[:200]
+    texts = [[f"x{k}" if i % 100 == 7 * k else w for i, w in enumerate(base)] for k in range(12)]
+    rows = [(k, " ".join(t)) for k, t in enumerate([*texts, base])]
+    sets = [near_dedup.shingle_set(next(near_dedup.word_hashes(near_dedup.pa.array([t]), lower=True))[2]) for _, t in rows]
+    similar = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b))
+    assert all(similar(s, sets[-1]) for s in sets) and not similar(sets[0], sets[1])
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=90).collect()
+    assert {r.component_id for r in got} == {0}
