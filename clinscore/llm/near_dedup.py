@@ -39,6 +39,9 @@ SKETCH_VALUES = 128
 SKETCH_AGREE = 73
 """Of 128 four-bit signature values, pairs at the threshold agree on 98, give or take
 4.8; fewer than 73 (over five deviations) rules a pair out."""
+PARITY_BITS = 1024
+"""Each bit tells whether an odd number of a set's shingles fall on it. Two sets differ in at
+least as many shingles as their parities differ in bits, so this test never loses a link."""
 
 
 def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -76,7 +79,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.Re
                     total = mix(total * np.uint64(0x9E3779B97F4A7C15) + value)
                 keys.append(total.view(np.int64))
                 parts = np.resize((band.ravel() >> np.uint64(17)) & np.uint64(15), SKETCH_VALUES).astype(np.uint8)
-                sketches.append((parts[::2] << 4 | parts[1::2]).view(np.int64))
+                places = (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+                parity = np.packbits(np.bincount(places, minlength=PARITY_BITS).astype(np.uint8) & 1)
+                sketches.append(np.r_[parts[::2] << 4 | parts[1::2], parity].view(np.int64))
                 twice = [int(mix(shingles + np.uint64(k)).sum(dtype=np.uint64)) for k in (1, 2)]
                 digests.append(b"".join(x.to_bytes(8, "little") for x in twice))
             yield pa.RecordBatch.from_arrays(
@@ -110,6 +115,15 @@ def _agreeing(a: str, b: str) -> Column:
     return SKETCH_VALUES - differ
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether the sets behind two (n_shingles, sketch) columns can be similar enough."""
+    first = SKETCH_VALUES // 16
+    bits = (F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(first, first + PARITY_BITS // 64))
+    x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    alike = (100 + percent) * sum(bits, F.lit(0)) <= (100 - percent) * (x + y)
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & alike & (_agreeing(f"{a}.sketch", f"{b}.sketch") >= SKETCH_AGREE)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     last_id, last = None, None
     for batch in batches:
@@ -133,7 +147,8 @@ def _one_set(text: pa.Array) -> np.ndarray:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Of the pairs (a, b), those whose full shingle sets are similar enough."""
-    texts = docs.select("doc_id", "text")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select("doc_id", "text").join(named, "doc_id", "left_semi")
     return (
         pairs.join(texts.toDF("a", "text_a"), "a")
         .join(texts.toDF("b", "text_b"), "b")
@@ -159,11 +174,15 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(buckets.drop("n"), "band"), "near_dedup")
 
-    # Texts are shuffled once; the comparisons below read only those that share a bucket.
-    texts = written(docs.select("doc_id", "text").join(shared.select("doc_id").distinct(), "doc_id"), "near_dedup")
-
     stars = shared.where("doc_id > head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = written(confirmed(stars, texts, percent), "near_dedup")
+    sketched = heads.select("doc_id", "n_shingles", "sketch")
+    likely = (
+        stars.join(sketched.alias("x"), F.col("x.doc_id") == F.col("a"))
+        .join(sketched.alias("y"), F.col("y.doc_id") == F.col("b"))
+        .where(_may_link("x", "y", percent))
+        .select("a", "b")
+    )
+    links = written(confirmed(written(likely, "near_dedup"), docs, percent), "near_dedup")
     found = smallest_reachable(links)
 
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -182,12 +201,11 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
         .alias("x")
         .join(unsettled.alias("y"), "band")
         .where("x.component <> y.component and (x.doc_id < y.doc_id or not y.apart)")
-        .where("100 * least(x.n_shingles, y.n_shingles) >= %d * greatest(x.n_shingles, y.n_shingles)" % percent)
-        .where(_agreeing("x.sketch", "y.sketch") >= SKETCH_AGREE)
+        .where(_may_link("x", "y", percent))
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
-    more = written(confirmed(rest, texts, percent), "near_dedup")
+    more = written(confirmed(written(rest, "near_dedup"), docs, percent), "near_dedup")
     if not more.isEmpty():
         found = smallest_reachable(links.union(more))
 
