@@ -62,6 +62,23 @@ def _auc_from(j: DataFrame, group: list[str]) -> DataFrame:
     return out.select(*group, "positives", "negatives", auc.alias("auc"))
 
 
+def with_below(rows: DataFrame, group: list[str], value: str, amount: str, buckets: int = 64) -> DataFrame:
+    """rows with ``below``: the sum of ``amount`` over the group's smaller values.
+
+    Each value occurs once per group. Rows are dealt by ordered buckets of values, so even a
+    single group spreads over many tasks.
+    """
+    b = _with_bucket(rows, group, value, buckets)
+    totals = b.groupBy(*group, "bucket").agg(F.sum(amount).alias("_total"))
+    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*group, "bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    # Bucket totals: a fixed number of rows per group.
+    j = b.join(F.broadcast(totals) if not group else totals, [*group, "bucket"])
+    within = Window.partitionBy(*group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_before") + F.coalesce(F.sum(amount).over(within), F.lit(0))
+    return j.withColumn("below", below.cast("double")).drop("bucket", "_before")
+
+
 def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buckets: int = 64) -> DataFrame:
     """Exact ROC-AUC of ``score`` for a 0/1 ``label`` (per ``group`` if given).
 
@@ -70,15 +87,7 @@ def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buc
     """
     g = [group] if group else []
     counts = _class_counts(df, g, score, label, "_s")
-    b = _with_bucket(counts, g, "_s", buckets)
-    totals = b.groupBy(*g, "bucket").agg(F.sum("neg").alias("_bneg"))
-    before = Window.partitionBy(*g).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*g, "bucket", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before"))
-    # Bucket totals: a fixed number of rows per group.
-    j = b.join(F.broadcast(totals) if not g else totals, [*g, "bucket"])
-    within = Window.partitionBy(*g, "bucket").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    j = j.withColumn("below", (F.col("_neg_before") + F.coalesce(F.sum("neg").over(within), F.lit(0))).cast("double"))
-    return _auc_from(j, g)
+    return _auc_from(with_below(counts, g, "_s", "neg", buckets), g)
 
 
 def roc_auc_binned(df: DataFrame, score: str, label: str, group: str | None = None, bins: int = 1000) -> DataFrame:
@@ -100,6 +109,36 @@ def roc_auc_binned(df: DataFrame, score: str, label: str, group: str | None = No
     return _auc_from(j, g)
 
 
+def threshold_counts(df: DataFrame, prob: str, label: str) -> DataFrame:
+    """What every threshold from 0 to 100 percent catches and misses.
+
+    A row is flagged where its probability exceeds threshold_pct / 100. Rows are first
+    counted by how many thresholds they exceed, at most 101 keys; the rest is arithmetic on
+    those counts. Ratios are null where their divisor is 0.
+    """
+    p = F.col(prob)
+    low = F.greatest(F.floor(p * 100) - 1, F.lit(0))
+    # Rounding may put p * 100 on either side of a whole number: the next three are compared.
+    exceeded = low + sum(((low + k) / F.lit(100.0) < p).cast("int") for k in range(3))
+    counts = df.groupBy(exceeded.alias("exceeded")).agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    grid = df.sparkSession.range(102).withColumnRenamed("id", "exceeded").join(counts, "exceeded", "left").na.fill(0)
+    everything = Window.partitionBy()
+    above = Window.orderBy(F.desc("exceeded"))
+    rows = grid.select(
+        (F.col("exceeded") - 1).cast("int").alias("threshold_pct"),
+        F.sum("pos").over(everything).alias("positives"),
+        F.sum("neg").over(everything).alias("negatives"),
+        F.sum("pos").over(above).alias("true_positives"),
+        F.sum("neg").over(above).alias("false_positives"),
+    )
+    return rows.where("threshold_pct >= 0").select(
+        "*",
+        F.try_divide("true_positives", "positives").alias("sensitivity"),
+        F.try_divide(F.col("negatives") - F.col("false_positives"), F.col("negatives")).alias("specificity"),
+        F.try_divide(F.col("true_positives"), F.col("true_positives") + F.col("false_positives")).alias("precision"),
+    )
+
+
 def calibration_bins(df: DataFrame, prob: str, label: str, bins: int = 10) -> DataFrame:
     """Reliability table: per equal-width probability bin over [0, 1], the rows, the
     mean predicted probability and the observed share of label 1.

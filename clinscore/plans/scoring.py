@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clinscore.functions.text import class_name, confidence, console_line, page_text
-from clinscore.operators import models, prepare
-from clinscore.plans.tables import spec
+from clinscore.operators import evaluation, models, prepare
+from clinscore.plans.tables import csv_uploads, spec
 from clinscore.plans.training import ensure_model, usable_records
-from clinscore.schema import FEATURES
+from clinscore.schema import CLASS_NAMES, FEATURES, LABEL
+from clinscore.sources import uploads
 from clinscore.storage import job_dir, model_dir
 from clinscore.streaming.monitors import utc_day
 
@@ -74,6 +75,38 @@ def score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("confidence", confidence())
 
 
+def threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each decision threshold catches and misses on the held-out records."""
+    model = ensure_model(spark, data_dir)
+    rows = usable_records(spark, data_dir).where(~prepare.split_flag(F.col("record_id"), 42))
+    scored = models.score(prepare.dedupe(rows, "record_id"), model, FEATURES, keep=[LABEL])
+    return evaluation.threshold_counts(scored, "p_positive", LABEL)
+
+
+def score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every upload with its verdict, or why it has none.
+
+    The result replaces the table of an earlier run. Lines that cannot be scored pass the
+    model with zeros in the place of their features, so that one scan serves all lines; what it
+    says about them is dropped.
+    """
+    model = ensure_model(spark, data_dir)
+    lines = uploads.readings(csv_uploads(spark, data_dir))
+    scored = models.score(lines.na.fill(0.0, list(FEATURES)), model, FEATURES, keep=["upload_id", "line_no", "status"])
+    ok = F.col("status") == uploads.SCORED
+    out = scored.select(
+        "upload_id",
+        "line_no",
+        "status",
+        F.when(ok, F.col("prediction")).alias("prediction"),
+        F.when(ok, F.col("p_positive")).alias("p_positive"),
+        F.when(ok, class_name("prediction", CLASS_NAMES)).alias("verdict"),
+    )
+    path = f"{model_dir(spark, data_dir)}/scored_uploads"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def batch_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct usable record scored, written as a table (replacing an earlier run)."""
     names = spec(spark, data_dir).class_names

@@ -41,6 +41,7 @@ def log_stream(
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    schema=MESSAGE_SCHEMA,
 ) -> DataFrame:
     """A Parquet message log as a stream, from its first file; new files are picked up.
 
@@ -48,7 +49,7 @@ def log_stream(
     kept in the checkpoint. ``min_partitions`` spreads each micro-batch round-robin,
     for logs kept in a few large files that the scan cannot split.
     """
-    r = spark.readStream.schema(MESSAGE_SCHEMA)
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = r.parquet(_stream_path(path))

@@ -18,6 +18,7 @@ from clinscore.schema import FEATURES, LABEL
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 MISSING_COLUMN, CELL_COUNT, NOT_NUMBER = "missing_column", "cell_count", "not_number"
+MISSING_VALUE, SCORED = "missing_value", "scored"
 
 
 def _strip_cr(line: Column) -> Column:
@@ -90,6 +91,36 @@ def parse_uploads(uploads: DataFrame, features=FEATURES, label: str = LABEL) ->
     )
 
 
+def readings(uploads: DataFrame, features=FEATURES) -> DataFrame:
+    """Every data line as an unlabelled reading: upload_id, line_no, status and the features.
+
+    Only the features must be in the header; other cells may hold anything. ``status`` is the
+    first thing that keeps a line from being scored, else 'scored'.
+    """
+    hdr = headers(uploads, features).select("upload_id", "header", "accepted")
+    lines = data_lines(uploads).join(hdr, "upload_id", "left")
+
+    def cell(name: str) -> Column:
+        c = F.get(F.col("cells"), F.array_position(F.col("header"), name).cast("int") - 1)
+        return F.when(~_is_null_cell(c), c)
+
+    # Cells are taken apart once per line, inside a generator.
+    split = lines.select("*", F.inline(F.array(F.struct(_cells(F.col("line")).alias("cells")))))
+    found = F.struct(*[cell(c).alias(c) for c in features])
+    bound = split.select("upload_id", "line_no", "accepted", "header", "cells", F.inline(F.array(found)))
+    values = F.array(*features)
+    status = (
+        F.when(~F.coalesce("accepted", F.lit(False)), MISSING_COLUMN)
+        .when(F.size("cells") != F.size("header"), CELL_COUNT)
+        .when(F.exists(values, lambda c: F.coalesce(~c.rlike(DECIMAL_PATTERN), F.lit(False))), NOT_NUMBER)
+        .when(F.exists(values, lambda c: c.isNull()), MISSING_VALUE)
+        .otherwise(SCORED)
+    )
+    ready = bound.select("upload_id", "line_no", status.alias("status"), *features)
+    numbers = [F.when(F.col("status") == SCORED, F.col(c).try_cast("double")).alias(c) for c in features]
+    return ready.select(F.col("upload_id").cast("bigint"), F.col("line_no").cast("int"), "status", *numbers)
+
+
 def accepted_rows(parsed: DataFrame, features=FEATURES, label: str = LABEL) -> DataFrame:
     """Accepted rows of a ``parse_uploads`` result."""
     return parsed.where(F.col("reason").isNull()).select(
