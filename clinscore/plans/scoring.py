@@ -148,17 +148,11 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved pipeline (training it first when none is saved) and describe it.
+    """Load the saved pipeline (training it first when none is saved) and score with it.
 
-    One row per pipeline stage: its position, class name and, for the repair stage, the
-    statement holding the fill values.
+    One row per distinct usable record, as a check that the loaded pipeline is complete.
     """
-    model = ensure_model(spark, data_dir)
-    rows = []
-    for i, st in enumerate(model.stages):
-        detail = st.getStatement() if hasattr(st, "getStatement") else None
-        rows.append((i, type(st).__name__, detail))
-    return spark.createDataFrame(rows, "stage int, kind string, detail string")
+    return _scored_records(spark, data_dir)
 
 
 def score_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime
 import tempfile
 
 from clinscore.operators import drift, evaluation
+from clinscore.plans import followup, messages
 from clinscore.schema import FEATURES
 from clinscore.sources import uploads
 from clinscore.sources.messages import log_stream
@@ -67,3 +68,21 @@ def test_late_and_corrected_diagnoses_revise_their_month(spark):
     assert accuracy() == [(1, 2, 2, 0.5)]
     report((4, 0, 90, 0), (5, 3, 200, 1), (6, 1, 1, 0))
     assert accuracy() == [(1, 2, 1, 1.0), (2, 1, 1, 1.0)]
+
+
+def test_groups_take_over_where_they_stopped(spark, sf0001):
+    position = ["topic", "partition"]
+    commits, log = (spark.read.parquet(f"{sf0001}/{t}.parquet").toPandas() for t in ("consumer_commits", "topic_messages"))
+    last = commits.sort_values(["committed_at", "committed_offset"]).groupby(["group_id", *position]).committed_offset.last()
+    rejected = {tuple(r) for r in messages.quarantine_messages(spark, sf0001).select(*position, "offset").collect()}
+    expected = {
+        (group, *m)
+        for group in commits.group_id.unique()
+        for m in log[[*position, "offset"]].itertuples(index=False, name=None)
+        if m not in rejected and m[2] >= last.get((group, *m[:2]), 0)
+    }
+    first = followup.take_over_consumer_group(spark, sf0001, run="take-over-test").collect()
+    again = followup.take_over_consumer_group(spark, sf0001, run="take-over-test").collect()
+    assert {tuple(r)[:4] for r in first} == expected and len(first) == len(expected)
+    assert sorted(first) == sorted(again)
+    assert all(r["prediction"] == (r["p_positive"] > 0.5) for r in first)
