@@ -9,6 +9,7 @@ prefix), so only blocks that do are compared, and of those only the long enough
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,18 @@ from clinscore.storage import written
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
-    "cc-by-4.0": "licensed under cc by 4 0",
-    "cc-by-nc-4.0": "licensed under cc by nc 4 0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4 0",
-    "gpl-3.0": "licensed under the gnu general public license version 3",
+    "cc-by-4.0": "licensed under [cc by 4] 0",
+    "cc-by-nc-4.0": "licensed under [cc by nc 4] 0",
+    "cc-by-nc-nd-4.0": "licensed under [cc by nc nd 4] 0",
+    "cc-by-nc-sa-4.0": "licensed under [cc by nc sa 4] 0",
+    "cc-by-nd-4.0": "licensed under [cc by nd 4] 0",
+    "cc-by-sa-4.0": "licensed under [cc by sa 4] 0",
+    "agpl-3.0": "licensed under the [gnu affero general public license] version 3",
+    "gpl-3.0": "licensed under the [gnu general public license] version 3",
+    "lgpl-3.0": "licensed under the [gnu lesser general public license] version 3",
     "mit": "released under the mit license",
 }
+"""Words in brackets tell a license from its relatives: they must stand together, as they are."""
 THRESHOLD = 0.9
 
 
@@ -50,7 +57,7 @@ def _phrase_places(words: Column, phrases: dict[str, str]) -> Column:
 def template_matches(docs: DataFrame, templates: dict[str, str] | None = None, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, block (line number from 0), label and containment of every matching block."""
     spark, templates = docs.sparkSession, templates or TEMPLATES
-    sets = {label: sorted(set(text.split())) for label, text in templates.items()}
+    sets = {label: sorted(set(re.findall(r"\w+", text))) for label, text in templates.items()}
     vocabulary = sorted(set().union(*sets.values()))
     used = docs.select(F.explode(F.array_intersect(letter_words("text"), F.array(*map(F.lit, vocabulary)))).alias("word"))
     counts = {r["word"]: r["count"] for r in used.groupBy("word").count().collect()}
@@ -58,15 +65,17 @@ def template_matches(docs: DataFrame, templates: dict[str, str] | None = None, t
     for label, words in sets.items():
         need = math.ceil(threshold * len(words) - 1e-9)
         ordered = sorted(words, key=lambda w: (counts.get(w, 0), w))
-        prefixes += [(word, label, words, need) for word in ordered[: len(words) - need + 1]]
-    index = spark.createDataFrame(prefixes, "word string, label string, words array<string>, need int")
+        telling = [f" {part} " for part in re.findall(r"\[(.+?)\]", templates[label])]
+        prefixes += [(word, label, words, need, telling) for word in ordered[: len(words) - need + 1]]
+    index = spark.createDataFrame(prefixes, "word string, label string, words array<string>, need int, telling array<string>")
     keys = F.array(*map(F.lit, sorted({p[0] for p in prefixes})))
     blocks = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("block", "line")).where(
         F.lower("line").rlike("|".join(sorted({p[0] for p in prefixes})))
     )
-    blocks = blocks.select("doc_id", "block", F.array_distinct(letter_words("line")).alias("own"))
+    blocks = blocks.select("doc_id", "block", letter_words("line").alias("own"))
     near = blocks.select("doc_id", "block", "own", F.explode(F.array_intersect("own", keys)).alias("word"))
     pairs = near.join(F.broadcast(index), "word").where("size(own) >= need")
+    pairs = pairs.where("forall(telling, part -> contains(concat(' ', array_join(own, ' '), ' '), part))")
     common = F.size(F.array_intersect("own", "words"))
     return (
         pairs.select("doc_id", "block", "label", "need", common.alias("common"), (common / F.size("words")).alias("containment"))

@@ -152,6 +152,22 @@ def test_license_phrases_and_templates(docs):
     assert (got[3].n_words, got[3].n_base, got[3].first_word, got[3].labels, got[3].score) == (0, 0, None, "", 0.0)
 
 
+def test_restricted_licenses_are_not_taken_for_their_free_relatives(spark):
+    lines = {
+        "Licensed under CC BY 4.0.": "cc-by-4.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa-4.0",
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd-4.0",
+        "Licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "Licensed under CC BY 4.0.\nLicensed under CC BY-SA 4.0.": "cc-by-4.0,cc-by-sa-4.0",
+    }
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {k: set() for k in range(len(lines))}
+    for r in licenses.template_matches(docs).collect():
+        found[r.doc_id].add(r.label)
+    assert [",".join(sorted(x)) for x in found.values()] == list(lines.values())
+
+
 def test_longest_fitting_url_rule_decides(spark):
     cases = {
         "http://Example.ORG/es/1?x#y": ("example.org", "/es/1", "example.org/es/", "block"),
