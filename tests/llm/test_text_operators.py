@@ -168,6 +168,35 @@ def test_restricted_licenses_are_not_taken_for_their_free_relatives(spark):
     assert [",".join(sorted(x)) for x in found.values()] == list(lines.values())
 
 
+def test_license_passages_may_span_lines_and_differ_in_a_word(spark):
+    mit = """Permission is hereby granted, free of charge, to any individual obtaining a copy
+    of this software and associated documentation files (the "Software"), to deal
+    in the Software without restriction, including without limitation the rights
+    to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+    copies of the Software, and to permit persons to whom the Software is
+    furnished to do so, subject to the following conditions:"""
+    gpl = """it under the terms of the GNU General Public License as published by
+    # the Free Software Foundation, either version {} of the License, or
+    # (at your option) any later version."""
+    texts = {
+        "x " * 500 + "Licensed under the Apache\nLicense, Version 2.0. " + "y " * 500: "apache-2.0",
+        "Licensed under the Apache License, Version 1.0.": "",
+        "Released under MIT License.": "mit",
+        "Licensed under\nCC BY-NC\n4.0": "cc-by-nc-4.0",
+        "Available under CC BY 4.0, pictures under CC BY-SA 4.0": "cc-by-4.0,cc-by-sa-4.0",
+        "This work is licensed under the Creative Commons\nAttribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+        mit: "mit",
+        "# You can redistribute it and/or modify\n# " + gpl.format(3): "gpl-3.0",
+        "# You can redistribute it and/or modify\n# " + gpl.format(2): "",
+        "released " + "x " * 50 + "under the " + "x " * 50 + "mit license": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {k: set() for k in range(len(texts))}
+    for r in licenses.template_matches(docs).collect():
+        found[r.doc_id].add(r.label)
+    assert [",".join(sorted(x)) for x in found.values()] == list(texts.values())
+
+
 def test_longest_fitting_url_rule_decides(spark):
     cases = {
         "http://Example.ORG/es/1?x#y": ("example.org", "/es/1", "example.org/es/", "block"),
