@@ -7,9 +7,12 @@ words to remove.
 
 Documents are dealt into chunks by doc_id ranges of a bounded size. A chunk sends each
 distinct edge once, however often it occurs, as hashes packed by hash range ("bucket").
-A bucket marks the edges that an earlier chunk has too, and the marks return to their
-chunk as bits, where paths are put together and cut from the texts. So neither one common
-passage nor one large group of copies gathers rows in any task.
+A bucket marks the edges that other chunks have too, and the marks return to their chunk
+as bits. For marked edges only, chunks then send a second, independent hash, and an edge
+counts as repeated only if both hashes agree with an earlier chunk's: 64 bits alone would
+cut words from texts without a copy once there are billions of edges. Last, paths are put
+together and cut from the texts. So neither one common passage nor one large group of
+copies gathers rows in any task.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ CHUNK_BYTES = 8 << 20
 fewer and longer messages between chunks and buckets."""
 
 _LAST_ID = (1 << 63) - 1
+_BASES = (0xD6E8FEB86659FD93, 0x9FB21C651E98DF25)
+"""Of an edge's hash and of its check."""
 _PIECE = re.compile(rb"[^ \t-\r]+[ \t-\r]*")
 _RESULT = (
     "doc_id long, n_words long, n_removed long, spans array<struct<start: long, n_words: long>>, "
@@ -38,8 +43,10 @@ _RESULT = (
 )
 
 
-def _edges(chunk: pa.Table, window: int) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The chunk in doc_id order, its ids and word counts, and each edge's hash and row."""
+def _edges(
+    chunk: pa.Table, window: int, bases: tuple[int, ...] = _BASES
+) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The chunk in doc_id order, its ids and word counts, and each edge's hashes (one row per base) and row."""
     ids = chunk.column("doc_id").combine_chunks().fill_null(_LAST_ID).to_numpy()
     order = np.argsort(ids, kind="stable")
     chunk, ids = chunk.take(pa.array(order)), ids[order]
@@ -47,14 +54,34 @@ def _edges(chunk: pa.Table, window: int) -> tuple[pa.Table, np.ndarray, np.ndarr
     at = 0
     for part in chunk.column("text").chunks:
         for _, n, words in word_hashes(part):
-            found = run_hashes(words, window)
             of = np.repeat(np.arange(at, at + len(n)), n)
-            whole = of[: len(found)] == of[window - 1 :] if len(found) else slice(0)
-            hashes.append(found[whole])
-            rows.append(of[: len(found)][whole])
+            runs = max(len(of) - window + 1, 0)
+            whole = of[:runs] == of[len(of) - runs :]
+            hashes.append(np.stack([run_hashes(words, window, base)[whole] for base in bases]))
+            rows.append(of[:runs][whole])
             counts.append(n)
             at += len(n)
-    return chunk, ids, np.concatenate(counts), np.concatenate(hashes), np.concatenate(rows)
+    return chunk, ids, np.concatenate(counts), np.concatenate(hashes, axis=1), np.concatenate(rows)
+
+
+def _bucket_ends(edges: np.ndarray, buckets: int) -> np.ndarray:
+    """Where every bucket but the last ends in sorted edges."""
+    return np.searchsorted(edges, [np.uint64((k << 64) // buckets) for k in range(1, buckets)])
+
+
+def _bits(marks: bytes, n: int | None = None) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(marks, np.uint8), count=n).astype(bool)
+
+
+def _equal_neighbours(sent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Of values sent by chunks in order: which a later chunk has too, which an earlier one."""
+    values = np.concatenate(sent)
+    order = np.argsort(values, kind="stable")
+    equal = values[order[1:]] == values[order[:-1]]
+    later, earlier = np.zeros(len(values), bool), np.zeros(len(values), bool)
+    later[order[:-1][equal]] = True
+    earlier[order[1:][equal]] = True
+    return later, earlier
 
 
 def _send(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
@@ -64,9 +91,8 @@ def _send(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
     so the shuffle's compression removes them.
     """
     number = chunk.column("chunk")[0].as_py()
-    edges = np.unique(_edges(chunk, window)[3])
-    cuts = np.searchsorted(edges, [np.uint64((k << 64) // buckets) for k in range(1, buckets)])
-    parts = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.split(edges, cuts)]
+    edges = np.unique(_edges(chunk, window, _BASES[:1])[3])
+    parts = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.split(edges, _bucket_ends(edges, buckets))]
     full = [k for k, x in enumerate(parts) if x]
     return pa.table(
         {
@@ -78,15 +104,49 @@ def _send(chunk: pa.Table, window: int, buckets: int) -> pa.Table:
 
 
 def _mark(bucket: pa.Table) -> pa.Table:
-    """Bits per chunk: which of its edges an earlier chunk has too."""
+    """Bits per chunk: which of its edges another chunk has too, and which an earlier one."""
     bucket = bucket.sort_by("chunk")
     sent = [np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for x in bucket.column("edges")]
-    edges = np.concatenate(sent)
-    order = np.argsort(edges, kind="stable")
-    repeated = np.zeros(len(edges), bool)
-    sorted_edges = edges[order]
-    repeated[order[1:][sorted_edges[1:] == sorted_edges[:-1]]] = True
-    marks = [np.packbits(x).tobytes() for x in np.split(repeated, np.cumsum([len(x) for x in sent])[:-1])]
+    later, earlier = _equal_neighbours(sent)
+    ends = np.cumsum([len(x) for x in sent])[:-1]
+    shared, marks = ([np.packbits(x).tobytes() for x in np.split(bits, ends)] for bits in (later | earlier, earlier))
+    return pa.table(
+        {
+            "chunk": bucket.column("chunk"),
+            "bucket": bucket.column("bucket"),
+            "shared": pa.array(shared, pa.binary()),
+            "marks": pa.array(marks, pa.binary()),
+        }
+    )
+
+
+def _send_checks(chunk: pa.Table, marks: pa.Table, window: int, buckets: int) -> pa.Table:
+    """The chunk's marks again, with the checks of the edges it shares with others."""
+    kinds = [("chunk", pa.int32()), ("bucket", pa.int32()), ("shared", pa.binary()), ("marks", pa.binary()), ("checks", pa.binary())]
+    if not len(chunk) or not len(marks):
+        return pa.Table.from_pylist([], pa.schema(kinds))
+    hashes, checks = _edges(chunk, window)[3]
+    edges, first = np.unique(hashes, return_index=True)
+    parts = np.split(checks[first], _bucket_ends(edges, buckets))
+    sent = []
+    for row in marks.to_pylist():
+        part = parts[row["bucket"]]
+        own = part[_bits(row["shared"], len(part))]
+        if len(own):
+            sent.append(row | {"checks": own.tobytes()})
+    return pa.Table.from_pylist(sent, pa.schema(kinds))
+
+
+def _confirm(bucket: pa.Table) -> pa.Table:
+    """The marks of edges whose check an earlier chunk sent too."""
+    bucket = bucket.sort_by("chunk")
+    sent = [np.frombuffer(x.as_py(), np.uint64) for x in bucket.column("checks")]
+    earlier = np.split(_equal_neighbours(sent)[1], np.cumsum([len(x) for x in sent])[:-1])
+    marks = []
+    for shared, marked, found in zip(bucket.column("shared"), bucket.column("marks"), earlier, strict=True):
+        bits = _bits(shared.as_py())
+        bits[bits] = found
+        marks.append(np.packbits(bits & _bits(marked.as_py())).tobytes())
     return pa.table(
         {"chunk": bucket.column("chunk"), "bucket": bucket.column("bucket"), "marks": pa.array(marks, pa.binary())}
     )
@@ -96,15 +156,15 @@ def _cut(chunk: pa.Table, marks: pa.Table, window: int, buckets: int) -> pa.Tabl
     """Join repeated edges into paths and remove their words from the chunk's texts."""
     if not len(chunk):
         return pa.Table.from_pylist([], pa.schema([(n, t) for n, t in _ARROW]))
-    chunk, ids, counts, hashes, rows = _edges(chunk, window)
+    chunk, ids, counts, (hashes, checks), rows = _edges(chunk, window)
     edges, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
     repeated = np.zeros(len(edges), bool)
-    sizes = np.diff(np.r_[0, np.searchsorted(edges, [np.uint64((k << 64) // buckets) for k in range(1, buckets)]), len(edges)])
+    sizes = np.diff(np.r_[0, _bucket_ends(edges, buckets), len(edges)])
     begins = np.cumsum(sizes) - sizes
     for row in marks.to_pylist():
         n, at = sizes[row["bucket"]], begins[row["bucket"]]
-        repeated[at : at + n] = np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=n).astype(bool)
-    gone = repeated[inverse] | (ids[rows] > ids[rows[first]][inverse])
+        repeated[at : at + n] = _bits(row["marks"], n)
+    gone = (repeated[inverse] | (ids[rows] > ids[rows[first]][inverse])) & (checks == checks[first][inverse])
 
     word_at = np.cumsum(counts) - counts
     edge_rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
@@ -168,8 +228,19 @@ def cut_repeated(docs: DataFrame, window: int = WINDOW_WORDS, chunk_bytes: int =
         dealt.groupBy("chunk")
         .applyInArrow(lambda chunk: _send(chunk, window, chunks), "bucket int, chunk int, edges binary")
         .groupBy("bucket")
-        .applyInArrow(lambda bucket: _mark(bucket), "chunk int, bucket int, marks binary")
+        .applyInArrow(lambda bucket: _mark(bucket), "chunk int, bucket int, shared binary, marks binary")
     )
+    if chunks > 1:
+        marks = (
+            dealt.groupBy("chunk")
+            .cogroup(marks.groupBy("chunk"))
+            .applyInArrow(
+                lambda chunk, marked: _send_checks(chunk, marked, window, chunks),
+                "chunk int, bucket int, shared binary, marks binary, checks binary",
+            )
+            .groupBy("bucket")
+            .applyInArrow(lambda bucket: _confirm(bucket), "chunk int, bucket int, marks binary")
+        )
     both = dealt.groupBy("chunk").cogroup(marks.groupBy("chunk"))
     return both.applyInArrow(lambda chunk, marked: _cut(chunk, marked, window, chunks), _RESULT)
 

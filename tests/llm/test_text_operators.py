@@ -6,6 +6,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from clinscore.llm import (
@@ -81,6 +83,25 @@ def test_repeated_sequences_are_cut_like_brute_force(docs):
             assert row.text == text if not any(gone) else row.text.split() == kept.split()
 
 
+def test_texts_whose_hashes_collide_keep_their_words(monkeypatch):
+    whole = substring_dedup.run_hashes
+
+    def colliding(words, length, base=substring_dedup._BASES[0]):
+        found = whole(words, length, base)
+        return found >> np.uint64(56) << np.uint64(56) if base == substring_dedup._BASES[0] else found
+
+    monkeypatch.setattr(substring_dedup, "run_hashes", colliding)
+    texts = [" ".join(f"w{k}x{i}" for i in range(40)) for k in range(30)]
+    chunks = [pa.table({"doc_id": [k], "text": [t], "chunk": pa.array([k], pa.int32())}) for k, t in enumerate([*texts, texts[0]])]
+    join = lambda parts, key, k: pa.concat_tables(parts).filter(pc.equal(pa.concat_tables(parts)[key], k))
+    marks = substring_dedup._mark(pa.concat_tables(substring_dedup._send(c, 13, 1) for c in chunks))
+    sent = [substring_dedup._send_checks(c, join([marks], "chunk", k), 13, 1) for k, c in enumerate(chunks)]
+    marks = substring_dedup._confirm(pa.concat_tables(sent))
+    removed = [substring_dedup._cut(c, join([marks], "chunk", k), 13, 1)["n_removed"][0].as_py() for k, c in enumerate(chunks)]
+    assert removed[:-1] == [0] * 30
+    assert removed[-1] > 0
+
+
 def test_near_duplicates_match_brute_force(docs):
     sets = {}
     for k, text in TEXTS.items():
