@@ -13,11 +13,13 @@ rest of their bucket, behind a bound on the signature, so that no link between d
 texts that share a bucket is lost.
 
 With 32 bands of two permutations, two documents at the threshold of 0.75 share no
-bucket with a probability of about 5 in a million; more similar ones far less.
+bucket with a probability of about 5 in a million; more similar ones far less. Lower
+thresholds take more bands, so that this holds for them too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -36,14 +38,26 @@ BANDS = 32
 PERMUTATIONS_PER_BAND = 2
 
 SKETCH_VALUES = 128
-SKETCH_AGREE = 73
-"""Of 128 four-bit signature values, pairs at the threshold agree on 98, give or take
-4.8; fewer than 73 (over five deviations) rules a pair out."""
 PARITY_BITS = 1024
 """Each bit tells whether an odd number of a set's shingles fall on it. Two sets differ in at
 least as many shingles as their parities differ in bits, so this test never loses a link."""
 
 
+def bands_for(percent: int) -> int:
+    """Bands with which pairs at a threshold are missed no more often than at ``PERCENT``."""
+    missed = lambda p: math.log1p(-((min(p, 99) / 100) ** (2 * PERMUTATIONS_PER_BAND)))
+    return max(BANDS, math.ceil(BANDS * missed(PERCENT) / missed(percent)))
+
+
+def least_agreeing(percent: int) -> int:
+    """Sketch values on which a pair at the threshold agrees at least, over five deviations below the mean.
+
+    At 75 percent, pairs agree on 98 of 128 four-bit values, give or take 4.8; fewer than 73 rule a pair out.
+    """
+    share = percent / 100 + (1 - percent / 100) / 16
+    return max(0, math.floor(SKETCH_VALUES * share - 5.2 * math.sqrt(SKETCH_VALUES * share * (1 - share))))
+
+
 def shingle_set(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct shingles; a shorter text is one shingle, an empty one has none."""
     if not len(words):
@@ -121,7 +135,7 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     bits = (F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(first, first + PARITY_BITS // 64))
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     alike = (100 + percent) * sum(bits, F.lit(0)) <= (100 - percent) * (x + y)
-    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & alike & (_agreeing(f"{a}.sketch", f"{b}.sketch") >= SKETCH_AGREE)
+    return (100 * F.least(x, y) >= percent * F.greatest(x, y)) & alike & (_agreeing(f"{a}.sketch", f"{b}.sketch") >= least_agreeing(percent))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -157,7 +171,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int = PERCENT) -> Data
     )
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int | None = None) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     ``component_id`` is the smallest doc_id that links of similar documents lead to,
@@ -165,7 +179,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int = BANDS)
     carries it. Documents without words link with nothing. Rows with a null doc_id
     are returned with a null component and kept.
     """
-    signed = written(signatures(docs, bands), "near_dedup")
+    signed = written(signatures(docs, bands or bands_for(percent)), "near_dedup")
     usable = signed.where("doc_id is not null and digest is not null")
     same = usable.groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = same.withColumnRenamed("first", "doc_id")

@@ -119,6 +119,17 @@ def test_near_duplicates_match_brute_force(docs):
     }
 
 
+def test_lower_thresholds_find_their_pairs(spark):
+    assert (near_dedup.bands_for(75), near_dedup.least_agreeing(75)) == (32, 73)
+    texts = []
+    for k in range(40):
+        words = [f"w{k}x{i}" for i in range(304)]
+        texts += [" ".join(words[:234]), " ".join(words[70:])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_dedup.near_duplicates(docs, percent=50).where("not kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 80, 2))
+
+
 def test_chains_of_similar_texts_form_one_component(spark):
     """Each text differs a little from the next; the ends are far apart."""
     words = LONG.split()
