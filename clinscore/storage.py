@@ -67,3 +67,37 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+class Scratch:
+    """Intermediate tables of one run, in a shared folder that only this run uses.
+
+    As a context manager it removes its folder at the end, so read the result out of it before.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = job_dir(spark, job)
+        self.made: dict[DataFrame, str] = {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df`` written as Parquet and read back; this cuts its lineage."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.made[table] = path
+        return table
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table that ``write`` returned."""
+        self._remove(self.made.pop(table))
+
+    def _remove(self, path: str) -> None:
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._remove(self.path)
