@@ -36,3 +36,18 @@ def up_to(stop: Column) -> Column:
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marked for broadcast only if it has no more than ``rows`` rows; else joined by shuffle."""
     return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+
+
+def join_hot(rows: DataFrame, table: DataFrame, key: str, salts: int = 64) -> DataFrame:
+    """``rows`` with the columns of ``table``, which has each key at most once; null meets null.
+
+    A small table is broadcast. A larger one is repeated per salt, so that a key which very many
+    rows share is spread over many tasks.
+    """
+    other = table.withColumnRenamed(key, "_key")
+    if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), rows[key].eqNullSafe(other["_key"]), "left").drop("_key")
+    spread = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    other = other.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    same = spread[key].eqNullSafe(other["_key"]) & (spread["_salt"] == other["_copy"])
+    return spread.join(other, same, "left").drop("_key", "_salt", "_copy")
