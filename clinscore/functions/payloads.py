@@ -7,8 +7,6 @@ expressions serve batch tables and streams.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from clinscore.schema import FEATURES
@@ -39,9 +37,13 @@ def _one_value(text: Column) -> Column:
 
 
 def _quoted_number(text: Column, value: Column, name: str) -> Column:
-    """Whether a field that parsed as NaN or infinite is in fact a string such as ``"NaN"``."""
+    """Whether a field that parsed as NaN or infinite is in fact a string such as ``"NaN"``.
+
+    Only then is the field read again, with its JSON type kept.
+    """
     odd = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.coalesce(odd & text.rlike(f'"{re.escape(name)}"\\s*:\\s*"'), F.lit(False))
+    typed = F.from_json(text, T.StructType([T.StructField(name, T.VariantType())])).getField(name)
+    return F.coalesce(odd & (F.schema_of_variant(typed) == "STRING"), F.lit(False))
 
 
 def payload_text(value: str | Column = "value") -> Column:

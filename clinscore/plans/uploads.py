@@ -47,19 +47,21 @@ def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.summary(csv_uploads(spark, data_dir))
 
 
-def default_upload(spark: SparkSession, data_dir: str) -> int:
-    """The first upload (smallest upload_id)."""
-    row = csv_uploads(spark, data_dir).agg(F.min("upload_id").alias("u")).first()
-    if row["u"] is None:
-        raise ValueError("there are no uploads")
-    return int(row["u"])
+def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file with its own header and column types, one row per cell."""
+    return uploads.read_cells(csv_uploads(spark, data_dir))
+
 
+def open_upload(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
+    """One uploaded file as a table with its header's columns: the given one, else the first.
 
-def read_csv_records(spark: SparkSession, data_dir: str, upload_id: int | None = None) -> DataFrame:
-    """One uploaded file read with its header, column types inferred; the first upload
-    unless ``upload_id`` names another."""
-    uid = default_upload(spark, data_dir) if upload_id is None else upload_id
-    return uploads.read_upload(csv_uploads(spark, data_dir), uid)
+    It is an error if there is no such upload.
+    """
+    lines = csv_uploads(spark, data_dir)
+    chosen = lines.agg(F.min("upload_id")).first()[0] if upload_id is None else upload_id
+    if chosen is None:
+        raise ValueError("there are no uploads")
+    return uploads.read_upload(lines, int(chosen))
 
 
 def explore_upload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -209,3 +209,48 @@ def read_upload(uploads: DataFrame, upload_id: int) -> DataFrame:
         numeric = flags[f"n{i}"] is not False
         out.append((cell(i).cast("double") if numeric else cell(i)).alias(n))
     return body.select(F.col("line_no").cast("int"), *out)
+
+
+def text_columns(uploads: DataFrame) -> DataFrame:
+    """Per upload, the positions (from 0) of columns with a cell that is no number.
+
+    Only such cells become rows, and they are counted out per task before the shuffle.
+    """
+    body = uploads.where(F.col("line_no") > 1).select("upload_id", F.posexplode(_cells(_strip_cr(F.col("line")))).alias("at", "cell"))
+    texts = body.where(~_is_null_cell(F.col("cell")) & ~F.col("cell").rlike(DECIMAL_PATTERN))
+    return texts.groupBy("upload_id").agg(F.collect_set("at").alias("texts"))
+
+
+def read_cells(uploads: DataFrame) -> DataFrame:
+    """Every upload as a file of its own, in long form: one row per line and header column.
+
+    Files may have different headers. A column is 'double' if all its non-null cells are decimal
+    numbers, else 'string', decided per file. ``text`` is the trimmed cell; 'NA' and empty cells are
+    null, short lines are padded with nulls and extra cells dropped. ``number`` is set in 'double'
+    columns only. Empty lines are skipped; an upload without a header line has no rows.
+    """
+    head = uploads.where(F.col("line_no") == 1).select("upload_id", _cells(_strip_cr(F.col("line"))).alias("names"))
+    typed = head.join(text_columns(uploads), "upload_id", "left").select(
+        "upload_id",
+        F.transform(
+            "names",
+            lambda name, i: F.struct(
+                name.alias("column_name"),
+                F.when(F.coalesce(F.array_contains("texts", i), F.lit(False)), "string").otherwise("double").alias("column_type"),
+            ),
+        ).alias("columns"),
+    )
+    lines = uploads.where(F.col("line_no") > 1).select("upload_id", "line_no", _strip_cr(F.col("line")).alias("line"))
+    cells = lines.where(F.col("line") != "").select("upload_id", "line_no", _cells(F.col("line")).alias("cells"))
+    rows = cells.join(typed, "upload_id").select("upload_id", "line_no", "cells", F.posexplode("columns").alias("at", "column"))
+    cell = F.get("cells", F.col("at"))
+    found = rows.select("upload_id", "line_no", "at", "column.*", F.when(~_is_null_cell(cell), cell).alias("text"))
+    return found.select(
+        F.col("upload_id").cast("bigint"),
+        F.col("line_no").cast("int"),
+        (F.col("at") + 1).alias("position"),
+        "column_name",
+        "column_type",
+        "text",
+        F.when(F.col("column_type") == "double", F.col("text").try_cast("double")).alias("number"),
+    )

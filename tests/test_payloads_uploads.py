@@ -29,6 +29,8 @@ PAYLOADS = [
     (b"null", "corrupt", "corrupt", (None, None)),
     (b'[{"a":1,"b":2}]', "corrupt", "corrupt", (None, None)),
     (b'\xff\xfe{"a":1,"b":2}', "corrupt", "corrupt", (None, None)),
+    (b'{"a":NaN,"b":1,"prior":{"a":"high"}}', "ok", "not_finite", None),
+    (b'{"a":"NaN","b":NaN}', "corrupt", "corrupt", (None, None)),
     (b"", "empty", "empty", (None, None)),
     (None, "empty", "empty", (None, None)),
 ]
@@ -261,3 +263,66 @@ def test_only_one_whole_json_object_is_accepted(spark):
     assert all(conformed[k].a is None for k in range(6)) and conformed[5].b == 2.0 and conformed[8].a == 1.0
     rejects = payloads.rejected(payloads.with_validation(df, ("a", "b")), keep=("id",)).collect()
     assert {r.id for r in rejects if r.reason == "corrupt"} == set(range(len(bad)))
+
+
+def brute_cells(lines):
+    """The long form of uploaded files, worked out file by file."""
+    import re
+
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
+    files = {}
+    for upload, _, line_no, line in sorted(lines):
+        files.setdefault(upload, {})[line_no] = [c.strip(" ") for c in line.removesuffix("\r").split(",")]
+    want = set()
+    for upload, rows in files.items():
+        head = rows.pop(1, [])
+        rows = {k: (r + [""] * len(head))[: len(head)] for k, r in rows.items() if r != [""]}
+        for i, name in enumerate(head):
+            cells = {k: None if r[i] in ("", "NA") else r[i] for k, r in rows.items()}
+            double = all(c is None or number.fullmatch(c) for c in cells.values())
+            kind = "double" if double else "string"
+            want |= {(upload, k, i + 1, name, kind, c, float(c) if double and c else None) for k, c in cells.items()}
+    return want
+
+
+def test_read_cells_types_each_file_on_its_own(spark, upl, data_root):
+    # Made up: short, long and comment lines, a repeated and an empty header name, a file without a header.
+    more = [
+        (4, "f4.csv", 1, "a, b ,a,\r"),
+        (4, "f4.csv", 2, "1,.5,+2.,x,9\r"),
+        (4, "f4.csv", 3, "-1"),
+        (4, "f4.csv", 4, "1.2.3,NA,1e5,"),
+        (5, "f5.csv", 1, "a,b"),
+        (5, "f5.csv", 2, "1,2"),
+        (6, "f6.csv", 1, "only a header"),
+        (7, "f7.csv", 2, "1,2"),
+    ]
+    made = upl.unionByName(spark.createDataFrame(more, upl.schema))
+    for table in (made, spark.read.parquet(f"{data_root}/sf0.001/csv_uploads.parquet")):
+        lines = [tuple(r[c] for c in ("upload_id", "file_name", "line_no", "line")) for r in table.collect()]
+        got = [tuple(r) for r in uploads.read_cells(table).collect()]
+        assert set(got) == brute_cells(lines) and len(got) == len(set(got))
+
+
+def test_explore_and_train_on_a_file(spark, tmp_path):
+    from clinscore.operators.models import DEFAULT_CANDIDATES, load_model
+    from clinscore.plans import files
+    from clinscore.schema import FEATURES, LABEL
+
+    # Made-up records: the label follows glucose, with an extra numeric and an extra text column.
+    rows = [[k % 7, 80 + k % 90, 60, 20, 0, 25.5, 0.5, 30 + k % 9, k, "note", int(k % 90 > 50)] for k in range(400)]
+    text = [",".join([*FEATURES, "FollowUpDays", "Remark", LABEL]), *(",".join(map(str, r)) for r in rows)]
+    path = tmp_path / "upload.csv"
+    path.write_text("\r\n".join(text))
+    found = files.explore_file(spark, None, default=str(path))
+    summary = {r.column_name: r for r in found["summary"].collect()}
+    assert set(summary) == {*FEATURES, "FollowUpDays", LABEL} and summary["FollowUpDays"].mean == 199.5
+    assert sum(r.n for r in found["classes"].collect()) == 400
+    board = files.train_file(spark, str(path), str(tmp_path / "model"), candidates=DEFAULT_CANDIDATES[:1])
+    assert board.first().auc > 0.99 and load_model(spark, str(tmp_path / "model"))
+    with pytest.raises(FileNotFoundError):
+        files.train_file(spark, str(tmp_path / "no.csv"), str(tmp_path / "model"), default=str(path))
+    path.write_text("a,b\n1,2")
+    for job in (lambda: files.explore_file(spark, str(path)), lambda: files.train_file(spark, str(path), str(tmp_path / "model"))):
+        with pytest.raises(ValueError, match="lacks"):
+            job()
