@@ -15,7 +15,9 @@ from typing import Any
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from clinscore.operators.evaluation import roc_auc
@@ -23,6 +25,7 @@ from clinscore.operators.layout import spread
 from clinscore.operators.prepare import assembler, model_inputs, scaler, zero_fill_stage
 from clinscore.schema import FEATURES, LABEL
 from clinscore.storage import path_exists
+from clinscore.versions import Replaceable
 
 LOGISTIC = "logistic_regression"
 FOREST = "random_forest"
@@ -141,9 +144,12 @@ def fit_candidates(
     features=FEATURES,
     label: str = LABEL,
     key="record_id",
+    spreads: dict[str, float] | None = None,
 ) -> FittedSet:
     """Fit every candidate on ``train``, sharing one repair/assemble/scale prefix.
 
+    ``spreads`` are the repaired features' standard deviations, if they are known already.
+
     ``fills`` are the zero-repair values; they become the pipeline's first stage. The
     scaled training rows are persisted once and reused by every classifier; test rows
     are prepared once and scored by each model.
@@ -152,7 +158,11 @@ def fit_candidates(
     fill = zero_fill_stage(fills)
     asm = assembler(model_inputs(feats, fills))
     train_in = _prepared(train, key, feats, label)
-    scaler_model = scaler().fit(asm.transform(fill.transform(train_in)))
+    if spreads is None:
+        scaler_model = scaler().fit(asm.transform(fill.transform(train_in)))
+    else:
+        factors = [1 / spreads[c] if spreads[c] > 0 else 0.0 for c in feats]
+        scaler_model = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol="features", outputCol="scaledFeatures")
     prefix = PipelineModel([fill, asm, scaler_model])
     train_ready = prefix.transform(train_in).select("_key", label, "scaledFeatures")
     # A forest draws its samples partition by partition: with rows dealt and sorted by key, the
@@ -231,14 +241,29 @@ def score(df: DataFrame, model: PipelineModel, features=FEATURES, keep=None) ->
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    """Write the pipeline to ``path``, replacing anything there before."""
-    model.write().overwrite().save(path)
+    """Write the pipeline to ``path`` and put it in the place of any earlier one in one step.
+
+    ``load_model`` finds a complete pipeline at any time, also while another is being saved and
+    after a save was cut short.
+    """
+    store = Replaceable(SparkSession.active(), path)
+    after = store.current().switched([0])
+    model.write().overwrite().save(store.folder(after))
+    store.switch(after)
 
 
 def load_model(spark: SparkSession, path: str | None, fallback: PipelineModel | None = None) -> PipelineModel:
-    """The pipeline saved at ``path``; else ``fallback``; else a clear error."""
-    if path and path_exists(spark, f"{path.rstrip('/')}/metadata"):
-        return PipelineModel.load(path)
+    """The pipeline last saved at ``path``; else ``fallback``; else a clear error.
+
+    ``path`` may also be a plain pipeline folder that was not written by ``save_model``.
+    """
+    if path:
+        store = Replaceable(spark, path)
+        version = store.current()
+        if version.exists:
+            return PipelineModel.load(store.folder(version))
+        if path_exists(spark, f"{store.path}/metadata"):
+            return PipelineModel.load(store.path)
     if fallback is not None:
         return fallback
     raise FileNotFoundError(f"no saved model at {path!r} and none in memory; train one first")

@@ -5,21 +5,22 @@ scores valid ones with the saved pipeline and writes exactly-once sinks with one
 checkpoint per query. Run as functions of ``(spark, data_dir)`` they process the log's
 current content (``availableNow``) and return the final sink; ``processing_time``
 keeps them running for a live feed. A restart with the same ``run`` folder resumes from
-the checkpoints.
+the checkpoints. ``messages`` may be any message stream, such as a Kafka topic, in the log's place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clinscore.functions.text import console_line
 from clinscore.plans.tables import topic_messages_path
 from clinscore.plans.training import ensure_model
 from clinscore.schema import BOARD_NAMES, CLASS_NAMES, FEATURES
-from clinscore.sources.messages import log_stream, split_hint, stream_replay
+from clinscore.sources.messages import split_hint, stream_replay
 from clinscore.storage import job_dir
 from clinscore.streaming import monitors
 from clinscore.streaming.scoring import POSITION, await_all, consumer_batch, read_batches, score_messages, start
+from clinscore.versions import KeyedTable
 
 RECORD_TOPIC = "intake.readings"
 
@@ -57,91 +58,103 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def run_consumer(spark: SparkSession, data_dir: str, topic: str = RECORD_TOPIC, run: str | None = None, processing_time: str | None = None):
+def message_stream(spark: SparkSession, data_dir: str, messages: DataFrame | None = None, topic: str | None = None) -> DataFrame:
+    """The message log from its earliest offset, or ``messages``; one topic only if given."""
+    if messages is not None:
+        return messages.where(F.col("topic") == topic) if topic else messages
+    path = topic_messages_path(data_dir)
+    return stream_replay(spark, path, topic, min_partitions=split_hint(spark, path))
+
+
+def run_consumer(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = RECORD_TOPIC,
+    run: str | None = None,
+    processing_time: str | None = None,
+    messages: DataFrame | None = None,
+):
     """The headless consumer: from the earliest offset, validate, score, write results,
     quarantine and result lines. Returns (query, output folder)."""
     model = ensure_model(spark, data_dir)
     out = job_dir(spark, "stream_score_consumer", run)
-    path = topic_messages_path(data_dir)
-    stream = stream_replay(spark, path, topic, min_partitions=split_hint(spark, path))
+    stream = message_stream(spark, data_dir, messages, topic)
     body = consumer_batch(f"{out}/scored", f"{out}/quarantine", f"{out}/lines", model, FEATURES, CLASS_NAMES)
     q = start(stream, f"{out}/checkpoint", batch=body, processing_time=processing_time, name=None)
     return q, out
 
 
-def stream_score_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    q, out = run_consumer(spark, data_dir)
+def stream_score_consumer(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+    q, out = run_consumer(spark, data_dir, run=run, messages=messages)
     await_all(q)
     return read_batches(spark, f"{out}/scored", CONSUMER_SCHEMA)
 
 
-def emit_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def emit_results(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Result lines of the consumer over every topic: verdict and confidence to 4 decimals.
 
     The lines are written to a text sink and the rejects to the quarantine beside them.
     """
-    q, out = run_consumer(spark, data_dir, topic=None)
+    q, out = run_consumer(spark, data_dir, topic=None, run=run, messages=messages)
     await_all(q)
     scored = read_batches(spark, f"{out}/scored", CONSUMER_SCHEMA)
     return scored.select(*POSITION, "prediction", "confidence", console_line().alias("line"))
 
 
-def _scored_stream(spark: SparkSession, data_dir: str, with_time: bool = False) -> DataFrame:
-    model = ensure_model(spark, data_dir)
-    path = topic_messages_path(data_dir)
-    stream = log_stream(spark, path, min_partitions=split_hint(spark, path))
-    return score_messages(stream, model, FEATURES, with_time=with_time)
+def _scored_stream(spark: SparkSession, data_dir: str, messages: DataFrame | None, with_time: bool = False) -> DataFrame:
+    stream = message_stream(spark, data_dir, messages)
+    return score_messages(stream, ensure_model(spark, data_dir), FEATURES, with_time=with_time)
 
 
-def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Every valid message of every topic scored once: a stateless append stream."""
-    out = job_dir(spark, "score_stream")
-    q = start(_scored_stream(spark, data_dir), f"{out}/checkpoint", sink=f"{out}/scored")
+    out = job_dir(spark, "score_stream", run)
+    q = start(_scored_stream(spark, data_dir, messages), f"{out}/checkpoint", sink=f"{out}/scored")
     await_all(q)
     return _read(spark, f"{out}/scored", SCORED_SCHEMA.simpleString())
 
 
-def scored_history(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+def scored_history(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Append-only Parquet history of scored messages; exactly once across restarts."""
     out = job_dir(spark, "scored_history", run)
-    q = start(_scored_stream(spark, data_dir), f"{out}/checkpoint", sink=f"{out}/history")
+    q = start(_scored_stream(spark, data_dir, messages), f"{out}/checkpoint", sink=f"{out}/history")
     await_all(q)
     return _read(spark, f"{out}/history", SCORED_SCHEMA.simpleString())
 
 
-def running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_counts(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Complete count per predicted class after every batch."""
-    out = job_dir(spark, "running_counts")
-    counts = monitors.class_counts(_scored_stream(spark, data_dir))
+    out = job_dir(spark, "running_counts", run)
+    counts = monitors.class_counts(_scored_stream(spark, data_dir, messages))
     q = start(counts, f"{out}/checkpoint", batch=monitors.counts_writer(f"{out}/counts"), mode="complete")
     await_all(q)
     return _read(spark, f"{out}/counts", "prediction int, n bigint")
 
 
-def running_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_distribution(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Histogram over the observed probability range and density at bin centres,
     recomputed over the whole scored history after every batch."""
-    out = job_dir(spark, "running_distribution")
-    scored = _scored_stream(spark, data_dir)
+    out = job_dir(spark, "running_distribution", run)
+    scored = _scored_stream(spark, data_dir, messages)
     body = monitors.distribution_writer(f"{out}/history", f"{out}/distribution")
     q = start(scored, f"{out}/checkpoint", batch=body)
     await_all(q)
     return _read(spark, f"{out}/distribution", "bin int, lo double, hi double, n bigint, density double")
 
 
-def running_distribution_fixed_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_distribution_fixed_bins(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Twenty fixed probability bins over [0, 1]; state is twenty counters."""
-    out = job_dir(spark, "running_distribution_fixed_bins")
-    counts = monitors.fixed_bin_counts(_scored_stream(spark, data_dir))
+    out = job_dir(spark, "running_distribution_fixed_bins", run)
+    counts = monitors.fixed_bin_counts(_scored_stream(spark, data_dir, messages))
     q = start(counts, f"{out}/checkpoint", batch=monitors.fixed_bins_writer(f"{out}/bins"), mode="complete")
     await_all(q)
     return _read(spark, f"{out}/bins", "bin int, lo double, hi double, n bigint")
 
 
-def latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_record(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """The valid message with the greatest (timestamp, topic, partition, offset), scored."""
-    out = job_dir(spark, "latest_record")
-    agg = monitors.latest(_scored_stream(spark, data_dir, with_time=True), FEATURES)
+    out = job_dir(spark, "latest_record", run)
+    agg = monitors.latest(_scored_stream(spark, data_dir, messages, with_time=True), FEATURES)
     q = start(agg, f"{out}/checkpoint", batch=monitors.latest_writer(f"{out}/latest"), mode="complete")
     await_all(q)
     schema = (
@@ -152,11 +165,11 @@ def latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, f"{out}/latest", schema).drop("page_text")
 
 
-def daily_prediction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_prediction_rates(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
     """Per UTC day of message time: scored messages, positives and rates; late messages
     revise their own day."""
-    out = job_dir(spark, "daily_prediction_rates")
-    agg = monitors.daily_rates(_scored_stream(spark, data_dir, with_time=True))
+    out = job_dir(spark, "daily_prediction_rates", run)
+    agg = monitors.daily_rates(_scored_stream(spark, data_dir, messages, with_time=True))
     q = start(agg, f"{out}/checkpoint", batch=monitors.daily_writer(f"{out}/daily"), mode="complete")
     await_all(q)
     return _read(
@@ -164,7 +177,9 @@ def daily_prediction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def live_predict_board(spark: SparkSession, data_dir: str, processing_time: str | None = None) -> DataFrame:
+def live_predict_board(
+    spark: SparkSession, data_dir: str, processing_time: str | None = None, run: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """The live page: class counts with totals, plus its side panels.
 
     Messages are validated and scored once, by the query that appends them to the
@@ -174,10 +189,10 @@ def live_predict_board(spark: SparkSession, data_dir: str, processing_time: str
     ``processing_time`` the queries keep running side by side; otherwise the history is
     brought up to date first and the panels then catch up with it.
     """
-    out = job_dir(spark, "live_predict_board")
+    out = job_dir(spark, "live_predict_board", run)
     history = f"{out}/history"
     scorer = start(
-        _scored_stream(spark, data_dir, with_time=True), f"{out}/cp_history", sink=history, processing_time=processing_time
+        _scored_stream(spark, data_dir, messages, with_time=True), f"{out}/cp_history", sink=history, processing_time=processing_time
     )
     if processing_time is None:
         await_all(scorer)
@@ -202,24 +217,25 @@ def live_predict_board(spark: SparkSession, data_dir: str, processing_time: str
     )
 
 
-def upsert_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored messages merged by (topic, partition, offset) into a keyed history.
+def upsert_scored_history(spark: SparkSession, data_dir: str, run: str | None = None, messages: DataFrame | None = None) -> DataFrame:
+    """Scored messages merged by (topic, partition, offset) into a stored history.
 
-    The job runs twice over the whole log with two different checkpoints, as after a
-    lost checkpoint; the merged table still holds one row per message.
+    The history belongs to the ``run``. Messages that arrive again, also after a lost checkpoint,
+    replace their own row.
     """
-    out = job_dir(spark, "upsert_scored_history")
-    for attempt in ("first", "replay"):
-        q = start(_scored_stream(spark, data_dir), f"{out}/cp_{attempt}", batch=monitors.upsert_writer(f"{out}/deltas"))
-        await_all(q)
-    deltas = spark.read.parquet(f"{out}/deltas")
-    return monitors.merged_history(deltas)
+    out = job_dir(spark, "upsert_scored_history", run)
+    history = KeyedTable(spark, f"{out}/history", POSITION)
+    await_all(start(_scored_stream(spark, data_dir, messages), f"{out}/checkpoint", batch=monitors.upsert_writer(history)))
+    found = history.read()
+    return found if found is not None else spark.createDataFrame([], f"{SCORED_SCHEMA.simpleString()[7:-1]}, scored_at: timestamp")
 
 
-def stream_replay_messages(spark: SparkSession, data_dir: str, topic: str = RECORD_TOPIC) -> DataFrame:
+def stream_replay_messages(
+    spark: SparkSession, data_dir: str, topic: str = RECORD_TOPIC, run: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
     """Every message of one topic from the earliest offset, copied once to a Parquet sink."""
-    out = job_dir(spark, "stream_replay_messages")
-    q = start(stream_replay(spark, topic_messages_path(data_dir), topic), f"{out}/checkpoint", sink=f"{out}/messages")
+    out = job_dir(spark, "stream_replay_messages", run)
+    q = start(message_stream(spark, data_dir, messages, topic), f"{out}/checkpoint", sink=f"{out}/messages")
     await_all(q)
     return _read(
         spark, f"{out}/messages",

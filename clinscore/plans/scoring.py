@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from clinscore.functions.text import class_name, confidence, console_line, page_text
 from clinscore.operators import evaluation, models, prepare
 from clinscore.plans.tables import csv_uploads, spec
-from clinscore.plans.training import ensure_model, usable_records
+from clinscore.plans.training import ensure_model, train_and_select, usable_records
 from clinscore.schema import CLASS_NAMES, FEATURES, LABEL
 from clinscore.sources import uploads
 from clinscore.storage import job_dir, model_dir
@@ -125,26 +125,22 @@ def batch_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the kept pipeline to a fresh path twice over, reload it and score with both.
+    """Fit and select as the training job does, save the winner, and score with it and its saved copy.
 
-    The second save replaces the first entirely. Returns memory and loaded scores per
-    distinct usable record; they must be equal.
+    Returns both models' class and probability per distinct usable record; they must be equal.
     """
-    model = ensure_model(spark, data_dir)
+    board, fitted = train_and_select(spark, usable_records(spark, data_dir), models.DEFAULT_CANDIDATES)
+    fitted.release()
+    model = fitted.models[board.where("is_best").first()["candidate_id"]]
     path = f"{job_dir(spark, 'save_model')}/pipeline"
     models.save_model(model, path)
-    models.save_model(model, path)
-    loaded = models.load_model(spark, path)
     rows = prepare.dedupe(usable_records(spark, data_dir, with_label=False), "record_id")
-    a = models.score(rows, model, FEATURES, keep=["record_id"]).select(
-        "record_id", F.col("prediction").alias("prediction_memory"), F.col("p_positive").alias("p_memory")
-    )
-    b = models.score(rows, loaded, FEATURES, keep=["record_id"]).select(
-        "record_id", F.col("prediction").alias("prediction_loaded"), F.col("p_positive").alias("p_loaded")
-    )
-    return a.join(b, "record_id").select(
-        "record_id", "prediction_memory", "prediction_loaded", "p_memory", "p_loaded"
-    )
+    keep = ["record_id"]
+    for name, m in (("memory", model), ("loaded", models.load_model(spark, path))):
+        added = {"prediction": f"prediction_{name}", "p_positive": f"p_{name}"}
+        rows = models.score(rows, m, FEATURES, keep=[*keep, *FEATURES]).withColumnsRenamed(added)
+        keep += added.values()
+    return rows.select("record_id", "prediction_memory", "prediction_loaded", "p_memory", "p_loaded")
 
 
 def load_model(spark: SparkSession, data_dir: str) -> DataFrame:

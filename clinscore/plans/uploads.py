@@ -10,32 +10,33 @@ from clinscore.plans.tables import csv_uploads
 from clinscore.schema import FEATURES, LABEL
 from clinscore.sources import uploads
 from clinscore.storage import job_dir, model_dir
+from clinscore.versions import KeyedTable
 
 PROFILE_COLUMNS = (*FEATURES, LABEL)
 
 
-def records_table(spark: SparkSession, data_dir: str) -> str:
-    """The records table that ingestion appends to, one per input folder."""
-    return f"{model_dir(spark, data_dir)}/ingested_records"
+def records_table(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """The records table that ingestion adds to, one per input folder."""
+    return KeyedTable(spark, f"{model_dir(spark, data_dir)}/ingested_records", ("upload_id",))
 
 
 def upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted rows of every upload, appended to the records table; rejects quarantined.
+    """Accepted rows of every upload, added to the records table; rejects quarantined.
 
-    Returns this run's accepted rows. The run's rows and rejects are written under the
-    job's own folder first; the rows are then appended to the records table.
+    Returns this run's accepted rows. An upload that the records table already has is
+    replaced, so the job can be repeated.
     """
     lines = csv_uploads(spark, data_dir)
     out = job_dir(spark, "upload_ingest")
     # Both outputs come from one parse of the lines.
     parsed = uploads.parse_uploads(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        uploads.accepted_rows(parsed).write.mode("overwrite").parquet(f"{out}/accepted")
-        uploads.rejected_rows(lines, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+        uploads.accepted_rows(parsed).write.parquet(f"{out}/accepted")
+        uploads.rejected_rows(lines, parsed).write.parquet(f"{out}/quarantine")
     finally:
         parsed.unpersist()
     accepted = spark.read.parquet(f"{out}/accepted")
-    accepted.write.mode("append").parquet(records_table(spark, data_dir))
+    records_table(spark, data_dir).replace(accepted, lines.select(F.col("upload_id").cast("bigint")))
     return accepted
 
 
