@@ -32,8 +32,8 @@ PRIOR_SHARE = 0.1
 """Weight of the prior as a share of the words counted."""
 MARGIN = 1.64
 """Standard errors taken off a token's log-odds."""
-MAX_TOKENS = 50_000
-"""Size bound of the model: tokens with the most evidence stay."""
+LABELLED_ROWS = 20_000
+"""Labelled documents to learn from, about; of more, a share is chosen by a hash of the id."""
 THRESHOLD = 0.7
 
 _LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
@@ -48,11 +48,12 @@ class ToxicityModel:
     other: float
 
 
-def fit(labelled: DataFrame, max_tokens: int = MAX_TOKENS) -> ToxicityModel:
+def fit(labelled: DataFrame) -> ToxicityModel:
     """Learn token scores from rows of (text, toxic); rows with a null in either are skipped.
 
     Copies of a text count once. Words are counted before they are split into
-    beginnings, so the shuffle carries each distinct word once per task.
+    beginnings, so the shuffle carries each distinct word once per task. Without texts of both
+    classes there is nothing to learn, and the model finds no text toxic.
     """
     texts = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     texts = texts.withColumn("copy", F.xxhash64("text", "toxic")).dropDuplicates(["copy"])
@@ -76,7 +77,7 @@ def fit(labelled: DataFrame, max_tokens: int = MAX_TOKENS) -> ToxicityModel:
     toxic, rest = F.col("bad") + prior, F.col("good") + prior
     odds = F.log(toxic / (bad + weight - toxic)) - F.log(rest / (good + weight - rest))
     scored = tokens.withColumn("score", odds - MARGIN * F.sqrt(1 / toxic + 1 / rest)).where("score > 1")
-    best = scored.orderBy(F.desc("score"), "token").limit(max_tokens).collect()
+    best = scored.collect()
     telling = {r.token: r.score for r in best}
     share = min(0.5, sum(r.bad for r in best if not r.token.endswith("*")) / bad)
     return ToxicityModel(telling, math.log1p(-max(share, 1e-3)))
@@ -104,9 +105,11 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
 
     ``places`` and ``scores`` name the words that score above zero; every other word
     scores ``other``, which is below zero. Each segment on the stack keeps the running total
-    before and after it; a new one joins back as long as that raises the total.
+    before and after it, and where the nearest segment below it on the stack begins from a lower
+    total; a new one joins back as long as that raises the total. Following those links keeps
+    the scan linear.
     """
-    stack: list[tuple[int, int, float, float]] = []
+    stack: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
     for place, score in zip(places, scores, strict=True):
         total += other * (place - last)
@@ -114,16 +117,16 @@ def maximal_segments(places: list[int], scores: list[float], other: float) -> li
         total += score
         last = place + 1
         j = len(stack) - 1
-        while j >= 0:
+        while True:
             while j >= 0 and stack[j][2] >= before:
-                j -= 1
+                j = stack[j][4]
             if j < 0 or stack[j][3] >= total:
                 break
-            start, before = stack[j][0], stack[j][2]
+            start, _, before, _, below = stack[j]
             del stack[j:]
-            j -= 1
-        stack.append((start, last, before, total))
-    return [(a, b, after - before) for a, b, before, after in stack]
+            j = below
+        stack.append((start, last, before, total, j))
+    return [(a, b, after - before) for a, b, before, after, _ in stack]
 
 
 def chance_free(n_words: int, segments: list[float]) -> float:
@@ -182,11 +185,16 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def trained(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model from the labelled documents of a data folder that are not held out."""
+def trained(spark: SparkSession, data_dir: str, rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """A model from about ``rows`` labelled documents of a data folder that are not held out.
+
+    The chosen labels are few enough to be sent to the documents, so no text is shuffled to find them.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    return fit(docs.where(~held_out()).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
+    share = min(1.0, rows / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return fit(docs.join(F.broadcast(chosen), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
