@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from clinscore.operators.evaluation import with_below
+from clinscore.operators.ranking import with_below
 from clinscore.schema import FEATURES, ZERO_MISSING, finite
 
 

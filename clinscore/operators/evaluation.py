@@ -2,16 +2,16 @@
 
 AUC is the rank statistic: the share of (positive, negative) pairs where the positive
 scores higher, ties counting half. Per distinct score s it needs the negatives scored
-below s, a prefix sum. A single global window would put every score into one task, so
-the prefix is taken in two levels: distinct scores fall into ordered buckets at
-approximate quantiles, bucket totals are prefix-summed (a table of a fixed number of
-rows), and a window per bucket finishes the sum. Every level is an ordinary shuffle.
+below s, a running total over sorted scores (see ``ranking``), which no single task computes
+for a whole group.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from clinscore.operators.ranking import with_below
+
 
 def _class_counts(df: DataFrame, group: list[str], score: str, label: str, key: str) -> DataFrame:
     y = F.col(label)
@@ -20,16 +20,6 @@ def _class_counts(df: DataFrame, group: list[str], score: str, label: str, key:
     )
 
 
-def _with_bucket(counts: DataFrame, group: list[str], value: str, buckets: int) -> DataFrame:
-    """Attach an ordered bucket id: the number of quantile boundaries below the value.
-
-    Boundaries are approximate quantiles of the distinct values, so buckets hold about
-    equal numbers of distinct scores; equal scores always share a bucket.
-    """
-    probs = [i / buckets for i in range(1, buckets)]
-    return _bucketed(counts, group, value, probs, 10000)
-
-
 def _bucketed(rows: DataFrame, group: list[str], value: str, probs: list[float], accuracy: int) -> DataFrame:
     """rows with ``bucket``: how many of the per-group approximate quantiles lie below the value.
 
@@ -62,24 +52,7 @@ def _auc_from(j: DataFrame, group: list[str]) -> DataFrame:
     return out.select(*group, "positives", "negatives", auc.alias("auc"))
 
 
-def with_below(rows: DataFrame, group: list[str], value: str, amount: str, buckets: int = 64) -> DataFrame:
-    """rows with ``below``: the sum of ``amount`` over the group's smaller values.
-
-    Each value occurs once per group. Rows are dealt by ordered buckets of values, so even a
-    single group spreads over many tasks.
-    """
-    b = _with_bucket(rows, group, value, buckets)
-    totals = b.groupBy(*group, "bucket").agg(F.sum(amount).alias("_total"))
-    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*group, "bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    # Bucket totals: a fixed number of rows per group.
-    j = b.join(F.broadcast(totals) if not group else totals, [*group, "bucket"])
-    within = Window.partitionBy(*group, "bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.col("_before") + F.coalesce(F.sum(amount).over(within), F.lit(0))
-    return j.withColumn("below", below.cast("double")).drop("bucket", "_before")
-
-
-def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None) -> DataFrame:
     """Exact ROC-AUC of ``score`` for a 0/1 ``label`` (per ``group`` if given).
 
     Rows with a null score or a label other than 0/1 are left out. Returns
@@ -87,7 +60,7 @@ def roc_auc(df: DataFrame, score: str, label: str, group: str | None = None, buc
     """
     g = [group] if group else []
     counts = _class_counts(df, g, score, label, "_s")
-    return _auc_from(with_below(counts, g, "_s", "neg", buckets), g)
+    return _auc_from(with_below(counts, g, "_s", "neg"), g)
 
 
 def roc_auc_binned(df: DataFrame, score: str, label: str, group: str | None = None, bins: int = 1000) -> DataFrame:

@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from clinscore.operators.ranking import at_shares
 from clinscore.schema import finite
 
 _QUARTILES = (0.25, 0.5, 0.75)
@@ -33,17 +34,11 @@ def _long_values(df: DataFrame, cols, group_by: list[str], skip_infinite: bool)
     return df.select(*group_by, F.inline(entries)).where(F.col("v").isNotNull())
 
 
-def exact_quantiles(
-    df: DataFrame, cols, probs=_QUARTILES, group_by: list[str] | None = None, buckets: int = 64, skip_infinite: bool = True
-) -> DataFrame:
-    """Exact quantiles by linear interpolation between order statistics, distributed.
-
-    For q, with h = (n - 1) q, the result is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h])
-    over the sorted values. Values are first counted per distinct value (a partial
-    aggregate), then ranked with a two-level prefix sum: distinct values fall into ordered
-    buckets at approximate quantiles, bucket totals are prefix-summed (``buckets`` rows per
-    column), and a window within each bucket finishes the ranks. No task ever holds all
-    distinct values of a column. Returns group..., column_name, q0, q1, ... .
+def exact_quantiles(df: DataFrame, cols, probs=_QUARTILES, group_by: list[str] | None = None, skip_infinite: bool = True) -> DataFrame:
+    """Exact quantiles by linear interpolation between order statistics.
+
+    Values are first counted per distinct value (a partial aggregate), then only those near the
+    wanted ranks are sorted. Returns group..., column_name, q0, q1, ... .
     """
     g = list(group_by or [])
     # Groups travel as one struct so that a null group value joins like any other.
@@ -52,43 +47,8 @@ def exact_quantiles(
     if g:
         values = values.select(F.struct(*g).alias("_g"), "column_name", "v")
     counts = values.groupBy(*key, "v").agg(F.count(F.lit(1)).alias("c"))
-    edges = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*key).agg(
-        F.percentile_approx("v", edges, 10000).alias("_qs"), F.sum("c").alias("n")
-    )
-    # Without groups the bounds are one row per column, a size fixed by the column list,
-    # and are broadcast; with groups their size follows the data, and adaptive execution
-    # picks the join from the measured size.
-    small = (lambda d: F.broadcast(d)) if not g else (lambda d: d)
-    b = counts.join(small(bounds), key).withColumn("bucket", F.size(F.filter(F.col("_qs"), lambda q: q < F.col("v"))))
-    totals = b.groupBy(*key, "bucket").agg(F.sum("c").alias("_bc"))
-    before = Window.partitionBy(*key).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*key, "bucket", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_start"))
-    ranked = b.join(small(totals), [*key, "bucket"])
-    within = Window.partitionBy(*key, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("_end", F.col("_start") + F.sum("c").over(within) - 1)
-    ranked = ranked.withColumn("_first", F.col("_end") - F.col("c") + 1)
-    aggs = []
-    for i, q in enumerate(probs):
-        h = (F.col("n") - 1).cast("double") * F.lit(float(q))
-        lo = F.floor(h)
-        hi = F.least(lo + 1, F.col("n") - 1)
-        hit_lo = (F.col("_first") <= lo) & (lo <= F.col("_end"))
-        hit_hi = (F.col("_first") <= hi) & (hi <= F.col("_end"))
-        aggs += [
-            F.max(F.when(hit_lo, F.col("v"))).alias(f"_lo{i}"),
-            F.max(F.when(hit_hi, F.col("v"))).alias(f"_hi{i}"),
-            F.first(h - lo).alias(f"_f{i}"),
-        ]
-    picked = ranked.groupBy(*key).agg(*aggs)
-    return picked.select(
-        *([F.col(f"_g.{c}").alias(c) for c in g]),
-        "column_name",
-        *[
-            (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
-            for i in range(len(probs))
-        ],
-    )
+    found = at_shares(counts, key, "v", "c", list(probs))
+    return found.select(*([F.col(f"_g.{c}").alias(c) for c in g]), "column_name", *[f"q{i}" for i in range(len(probs))])
 
 
 def describe(

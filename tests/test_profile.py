@@ -145,7 +145,7 @@ def test_auc_example_and_brute_force(spark):
     pos, neg = s[y == 1], s[y == 0]
     want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     big = spark.createDataFrame([(float(a), int(b)) for a, b in zip(s, y)], "s double, y int")
-    assert evaluation.roc_auc(big, "s", "y", buckets=8).first().auc == pytest.approx(want, abs=1e-12)
+    assert evaluation.roc_auc(big, "s", "y").first().auc == pytest.approx(want, abs=1e-12)
     assert evaluation.roc_auc_binned(big, "s", "y").first().auc == pytest.approx(want, abs=0.002)
     flipped = big.withColumn("s", -F.col("s"))
     assert evaluation.roc_auc(flipped, "s", "y").first().auc == pytest.approx(1 - want, abs=1e-12)
