@@ -2,22 +2,24 @@
 
 Byte-pair tokenizers that split at white space never join what stands on both sides of a
 gap. A text is therefore cut before each gap of spaces and line feeds, and chunks seen
-before are looked up. Texts with any other white space are encoded whole, as are those
-where a cut could matter.
+before are looked up. Texts whose gaps are single spaces and line breaks are cut by a plain split.
+Texts with any other white space are encoded whole, as are those where a cut could matter.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from itertools import compress, count
-from operator import not_
+from itertools import compress, count, repeat
+from operator import is_
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 _CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 _OTHER_SPACE = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_LONG_GAPS = ("  ", " \n", "\n\n\n", "\n\n ", "\n\n<")
 _CACHE_CHUNKS = 1_000_000
 _END = "<|endoftext|>"
 _LOADED: dict[int, CachedEncoder] = {}
@@ -29,6 +31,19 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def _cut(text: str) -> list[str] | None:
+    """The text's chunks, as keys: a space before a chunk is left out, and the first one has a mark."""
+    if _OTHER_SPACE.search(text):
+        return None
+    if text[-1:] not in (" ", "\n") and not any(gap in text for gap in _LONG_GAPS):
+        return f"\r{text}".replace("\n", " \n").split(" ")
+    return [f"\r{chunk}" for chunk in _CHUNK.findall(text)]
+
+
+def _chunk(key: str) -> str:
+    return key[1:] if key[:1] == "\r" else key if key[:1] == "\n" else f" {key}"
+
+
 class CachedEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids."""
 
@@ -36,35 +51,56 @@ class CachedEncoder:
         self.tokenizer = Tokenizer.from_str(text)
         self.end = self.tokenizer.token_to_id(_END)
         self.known: dict[str, bytes] = {}
+        self.sizes = None
+        if isinstance(self.tokenizer.pre_tokenizer, ByteLevel):
+            vocabulary = self.tokenizer.get_vocab()
+            self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            for token, i in vocabulary.items():
+                self.sizes[i] = len(token)
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encode many chunks in few calls, with the end-of-text token between them."""
-        plain = [c for c in chunks if _END not in c]
+    def _joined(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words with a space before each, encoded as one text; cut where their bytes end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {' '.join(words)}"], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum(self.sizes[ids])
+        stops = np.cumsum([len(w.encode()) + 1 for w in words])
+        cuts = np.searchsorted(ends, stops)
+        if len(ids) <= cuts[-1] or (ends[cuts] != stops).any():
+            return None
+        data, cuts = ids.tobytes(), ((cuts + 1) * 4).tolist()
+        return [data[i:j] for i, j in zip([0, *cuts], cuts, strict=False)]
+
+    def _separated(self, chunks: list[str]) -> list[bytes]:
+        """Ids of chunks, encoded as one text with the end-of-text token between them."""
+        ids = np.array(self.tokenizer.encode_batch_fast([_END.join(chunks)], add_special_tokens=False)[0].ids, "<u4")
+        data, cuts = ids.tobytes(), (np.flatnonzero(ids == self.end) * 4).tolist()
+        return [data[i:j] for i, j in zip([0, *(k + 4 for k in cuts)], [*cuts, len(data)], strict=True)]
+
+    def _learn(self, keys: list[str]) -> None:
+        """Encode many chunks in few calls."""
+        words = [k for k in keys if k[:1] > "\r" and _END not in k] if self.sizes is not None else []
+        for at in range(0, len(words), 4096):
+            some = words[at : at + 4096]
+            self.known.update(zip(some, self._joined(some) or self._separated([_chunk(k) for k in some]), strict=True))
+        rest = [k for k in keys if k not in self.known]
+        plain, marked = [k for k in rest if _END not in k], [k for k in rest if _END in k]
         for at in range(0, len(plain), 4096):
-            part = plain[at : at + 4096]
-            ids = np.array(self.tokenizer.encode_batch_fast([_END.join(part)], add_special_tokens=False)[0].ids, "<u4")
-            data, cuts = ids.tobytes(), (np.flatnonzero(ids == self.end) * 4).tolist()
-            self.known.update(
-                (c, data[i:j]) for c, i, j in zip(part, [0, *(k + 4 for k in cuts)], [*cuts, len(data)], strict=True)
-            )
-        marked = [c for c in chunks if _END in c]
-        self.known.update(zip(marked, self._whole(marked), strict=True))
+            some = plain[at : at + 4096]
+            self.known.update(zip(some, self._separated([_chunk(k) for k in some]), strict=True))
+        self.known.update(zip(marked, self._whole([_chunk(k) for k in marked]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [None if _OTHER_SPACE.search(t) else _CHUNK.findall(t) for t in texts]
+        parts = [_cut(t) for t in texts]
         if len(self.known) > _CACHE_CHUNKS:
             self.known = {}
         found = [list(map(self.known.get, p or ())) for p in parts]
-        new: set[str] = set()
-        for chunks, ids in zip(parts, found, strict=True):
-            new.update(compress(chunks or (), map(not_, ids)))
-        self._learn(list(new))
-        for chunks, ids in zip(parts, found, strict=True):
-            for i in list(compress(count(), map(not_, ids))):
+        missing = [(ids, chunks, list(compress(count(), map(is_, ids, repeat(None))))) for ids, chunks in zip(found, parts, strict=True) if None in ids]
+        self._learn(list({chunks[i] for _, chunks, places in missing for i in places}))
+        for ids, chunks, places in missing:
+            for i in places:
                 ids[i] = self.known[chunks[i]]
         return [self._whole([t])[0] if p is None else b"".join(ids) for t, p, ids in zip(texts, parts, found, strict=True)]
 
