@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinscore.llm.batches import small_batches
 from clinscore.llm.components import smallest_reachable
 from clinscore.llm.words import mix, run_hashes, word_hashes
 from clinscore.storage import written
@@ -179,7 +180,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int | None =
     carries it. Documents without words link with nothing. Rows with a null doc_id
     are returned with a null component and kept.
     """
-    signed = written(signatures(docs, bands or bands_for(percent)), "near_dedup")
+    with small_batches(docs.sparkSession):
+        signed = written(signatures(docs, bands or bands_for(percent)), "near_dedup")
     usable = signed.where("doc_id is not null and digest is not null")
     same = usable.groupBy("digest").agg(F.min("doc_id").alias("first"))
     firsts = same.withColumnRenamed("first", "doc_id")
@@ -196,7 +198,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int | None =
         .where(_may_link("x", "y", percent))
         .select("a", "b")
     )
-    links = written(confirmed(written(likely, "near_dedup"), docs, percent), "near_dedup")
+    likely = written(likely, "near_dedup")
+    with small_batches(docs.sparkSession):
+        links = written(confirmed(likely, docs, percent), "near_dedup")
     found = smallest_reachable(links)
 
     placed = shared.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -219,7 +223,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, bands: int | None =
         .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
         .distinct()
     )
-    more = written(confirmed(written(rest, "near_dedup"), docs, percent), "near_dedup")
+    rest = written(rest, "near_dedup")
+    with small_batches(docs.sparkSession):
+        more = written(confirmed(rest, docs, percent), "near_dedup")
     if not more.isEmpty():
         found = smallest_reachable(links.union(more))
 

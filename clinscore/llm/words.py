@@ -53,11 +53,43 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return series(_BASE), series(pow(_BASE, -1, 1 << 64))
 
 
+def _hashed(part: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word counts of the rows that ``bounds`` mark in some bytes, and the words' hashes."""
+    weights = values[part]
+    inside = weights != 0
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    firsts = bounds[:-1][bounds[:-1] < len(part)]
+    begins[firsts] = inside[firsts]
+    starts = np.flatnonzero(begins)
+    counts = np.diff(np.searchsorted(starts, bounds))
+    if not len(starts):
+        return counts, np.zeros(0, np.uint64)
+    up, down = _powers(1 << max(20, int(len(part) - 1).bit_length()))
+    weights *= up[: len(part)]
+    return counts, mix(np.add.reduceat(weights, starts) * down[starts])
+
+
+def _blocks(text: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
+    """One long text in blocks that end between words; only a longer word makes a longer block."""
+    begin = 0
+    while begin < len(text):
+        stop = begin + SLICE_BYTES
+        while stop < len(text):
+            gaps = np.flatnonzero(values[text[stop : stop + 4096]] == 0)
+            if len(gaps):
+                stop += int(gaps[0])
+                break
+            stop += 4096
+        yield text[begin:stop]
+        begin = stop
+
+
 def word_hashes(column: pa.Array, separators: bytes = BLANKS, lower: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, word counts per row, word hashes) for slices of a text column.
 
-    ``lower`` treats A-Z as a-z. A row is never split over two slices, so one very long
-    text makes one larger slice.
+    ``lower`` treats A-Z as a-z. A row is never split over two slices; a text longer than a
+    slice is hashed block by block, so only its words' hashes are held whole.
     """
     column = column.cast(pa.large_string())
     if column.null_count:
@@ -72,26 +104,13 @@ def word_hashes(column: pa.Array, separators: bytes = BLANKS, lower: bool = Fals
     while row < n:
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
         part = data[ends[row] : ends[stop]]
-        bounds = ends[row : stop + 1] - ends[row]
-        if not len(part):
-            yield row, np.zeros(stop - row, np.int64), np.zeros(0, np.uint64)
-            row = stop
-            continue
-        weights = values[part]
-        inside = weights != 0
-        begins = inside.copy()
-        begins[1:] &= ~inside[:-1]
-        firsts = bounds[:-1][bounds[:-1] < len(part)]
-        begins[firsts] = inside[firsts]
-        starts = np.flatnonzero(begins)
-        counts = np.diff(np.searchsorted(starts, bounds))
-        if len(starts):
-            up, down = _powers(1 << max(20, int(len(part) - 1).bit_length()))
-            weights *= up[: len(part)]
-            hashes = mix(np.add.reduceat(weights, starts) * down[starts])
+        if len(part) > SLICE_BYTES:
+            words = np.concatenate([_hashed(block, np.array([0, len(block)]), values)[1] for block in _blocks(part, values)])
+            yield row, np.array([len(words)]), words
+        elif len(part):
+            yield row, *_hashed(part, ends[row : stop + 1] - ends[row], values)
         else:
-            hashes = np.zeros(0, np.uint64)
-        yield row, counts, hashes
+            yield row, np.zeros(stop - row, np.int64), np.zeros(0, np.uint64)
         row = stop
 
 

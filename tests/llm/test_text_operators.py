@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from clinscore.llm import (
     chat,
@@ -23,7 +24,9 @@ from clinscore.llm import (
     tokens,
     toxicity,
     urls,
+    words,
 )
+from clinscore.llm.batches import small_batches
 
 SCHEMA = "doc_id long, text string, lang string, component string, word string"
 BLANK = r"[^\x20\x09-\x0D]+"
@@ -377,3 +380,28 @@ def test_copies_far_from_their_smallest_member_are_linked(spark):
     assert all(similar(s, sets[-1]) for s in sets) and not similar(sets[0], sets[1])
     got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=90).collect()
     assert {r.component_id for r in got} == {0}
+
+
+def test_long_texts_are_hashed_like_short_ones(monkeypatch):
+    texts = ["a " * 30 + "b" * 9000 + " end", "", "  x", "one two\tthree", "é" * 5000, None, "z " * 4000]
+    column = pa.array(texts)
+    whole = list(words.word_hashes(column))
+    monkeypatch.setattr(words, "SLICE_BYTES", 50)
+    parts = list(words.word_hashes(column))
+    assert len(parts) > len(whole) == 1
+    assert np.concatenate([n for _, n, _ in parts]).tolist() == whole[0][1].tolist() == [32, 0, 1, 3, 1, 0, 4000]
+    assert np.array_equal(np.concatenate([found for _, _, found in parts]), whole[0][2])
+
+
+def test_small_batches_bound_what_python_gets_and_restore_the_setting(spark):
+    rows = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], names=["n"])
+
+    largest = lambda: max(r.n for r in rows.mapInArrow(sizes, "n long").collect())
+    assert largest() == 400
+    with small_batches(spark, 1 << 20):
+        assert largest() < 120
+    assert largest() == 400
