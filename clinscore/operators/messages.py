@@ -113,3 +113,65 @@ def validity_report(log: DataFrame, features=FEATURES) -> DataFrame:
     )
     per_topic = Window.partitionBy("topic")
     return counts.select("topic", "reason", "n", (F.col("n") / F.sum("n").over(per_topic)).alias("share"))
+
+
+def device_health(log: DataFrame, features=FEATURES) -> DataFrame:
+    """Per sending device: messages, rejected and re-sent ones, and how long it was silent.
+
+    A device is a non-null key. Equal payloads of a device are counted before they are validated.
+    Silences, in seconds, are sought within each hour of a device first and then between its hours,
+    so a device that sends a third of all messages is never sorted as a whole.
+    """
+    sent = log.where(F.col("key").isNotNull()).select("key", "value", "timestamp", F.unix_micros("timestamp").alias("at"))
+    payloads = sent.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")
+    )
+    none = F.lit(0).cast("bigint")
+    counts = with_validation(payloads, features).groupBy("key").agg(
+        F.sum("n").alias("messages"),
+        F.sum(F.when(F.col("reason").isNotNull(), F.col("n")).otherwise(none)).alias("rejected"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1).otherwise(none)).alias("resent"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+    hour = F.floor(F.col("at") / F.lit(3_600_000_000))
+    within = Window.partitionBy("key", "hour").orderBy("at")
+    gaps = sent.select("key", "at", hour.alias("hour")).withColumn("gap", F.col("at") - F.lag("at").over(within))
+    hours = gaps.groupBy("key", "hour").agg(F.min("at").alias("begin"), F.max("at").alias("end"), F.max("gap").alias("gap"))
+    between = F.col("begin") - F.lag("end").over(Window.partitionBy("key").orderBy("hour"))
+    silences = hours.withColumn("gap", F.greatest("gap", between)).groupBy("key").agg(F.max("gap").alias("gap"))
+
+    latest = log.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    return counts.join(silences, "key").select(
+        F.col("key").alias("device"),
+        "messages",
+        "rejected",
+        "resent",
+        "first_at",
+        "last_at",
+        (F.col("gap") / 1e6).alias("longest_silence"),
+        ((F.lit(latest) - F.unix_micros("last_at")) / 1e6).alias("silent_for"),
+    )
+
+
+def undiagnosed_messages(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """Messages that no report gives a diagnosis of 0 or 1, re-sent copies taken as one.
+
+    Each group of copies is shown by the message that ``dedupe_messages`` keeps, and a diagnosis of
+    any copy settles the group. ``inconclusive`` counts the reports without a diagnosis.
+    """
+    place = [*_PART, "offset"]
+    diagnosed = F.coalesce(F.col("Outcome").isin(0, 1), F.lit(False))
+    reported = reports.groupBy(*place).agg(F.max(diagnosed).alias("diagnosed"), F.countDistinct("report_id").alias("reports"))
+    alone = F.when(F.col("key").isNull() | F.col("value").isNull(), F.struct(*place))
+    groups = (
+        log.join(reported, place, "left")
+        .groupBy("key", "value", alone.alias("alone"))
+        .agg(
+            F.min(F.struct("timestamp", *place)).alias("first"),
+            F.coalesce(F.max("diagnosed"), F.lit(False)).alias("diagnosed"),
+            F.coalesce(F.sum("reports"), F.lit(0)).cast("bigint").alias("inconclusive"),
+        )
+    )
+    return groups.where(~F.col("diagnosed")).select("first.*", "key", "value", "inconclusive")

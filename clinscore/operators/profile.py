@@ -16,6 +16,11 @@ from clinscore.schema import finite
 
 _QUARTILES = (0.25, 0.5, 0.75)
 
+SERIES_TERMS = 16
+"""Terms of a density cell's series."""
+KERNEL_REACH = 40
+"""Bandwidths beyond which a Gaussian kernel is zero in double precision."""
+
 
 def _moments_struct(name: str, v: Column) -> Column:
     return F.struct(
@@ -252,18 +257,42 @@ def density_stats(df: DataFrame, col: str):
 def kernel_sums(df: DataFrame, col: str, xs: list[float], h: float) -> list[float]:
     """Sum over the finite values v of the Gaussian kernel at each x, one pass.
 
-    Equal values are grouped first (map-side), then one aggregate holds one running sum
-    per grid point, so the work is distinct values x grid points and nothing is joined.
+    Values are gathered in cells half a bandwidth wide. Seen from a cell's centre, at a distance
+    of t bandwidths to v and u to x, the kernel is exp(-u^2 / 2) times the sum over k of
+    He_k(u) t^k / k!, with the Hermite polynomials He_k. So a cell needs only its sums of t^k, and
+    grid points meet cells instead of values. As |t| <= 1/4, the terms left out are below
+    1e-16 of the kernel's peak per value.
     """
-    v = finite(col)
-    values = df.select(v.alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+    if not math.isfinite(h):
+        return [math.nan] * len(xs)
+    v, origin = finite(col), F.lit(float(xs[0]))
+    centre = F.rint((v - origin) / F.lit(h / 2)) * F.lit(h / 2) + origin
+    values = df.select(v.alias("v"), centre.alias("centre")).where(F.col("v").isNotNull())
+    powers = [F.lit(1.0), (F.col("v") - F.col("centre")) / F.lit(h)]
+    for k in range(2, SERIES_TERMS):
+        powers.append(powers[k // 2] * powers[k - k // 2])
+    terms = F.array(*[F.sum(p) / F.lit(float(math.factorial(k))) for k, p in enumerate(powers)])
+    cells = values.groupBy("centre").agg(terms.alias("terms"))
+
+    u = F.col("u")
+    start = F.struct(F.lit(0.0).alias("k"), F.lit(0.0).alias("before"), F.lit(1.0).alias("he"), F.lit(0.0).alias("total"))
+    step = lambda s, term: F.struct(
+        (s["k"] + 1).alias("k"),
+        s["he"].alias("before"),
+        (u * s["he"] - s["k"] * s["before"]).alias("he"),
+        (s["total"] + term * s["he"]).alias("total"),
+    )
+    found = (
+        cells.select("centre", "terms", F.posexplode(F.array(*[F.lit(float(x)) for x in xs])).alias("point", "x"))
+        .select("point", "terms", ((F.col("x") - F.col("centre")) / F.lit(h)).alias("u"))
+        .where(F.abs("u") < KERNEL_REACH)
+        .groupBy("point")
+        .agg(F.sum(F.exp(-u * u / 2) * F.aggregate("terms", start, step)["total"]).alias("k"))
+        .collect()
+    )
     norm = 1.0 / (h * math.sqrt(2.0 * math.pi))
-    sums = []
-    for i, x in enumerate(xs):
-        z = (F.lit(float(x)) - F.col("v")) / F.lit(h)
-        sums.append(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias(f"k{i}"))
-    row = values.agg(*sums).first()
-    return [float(row[f"k{i}"] or 0.0) * norm for i in range(len(xs))]
+    sums = {r["point"]: r["k"] for r in found}
+    return [max(0.0, sums.get(i, 0.0)) * norm for i in range(len(xs))]
 
 
 def density_curve(df: DataFrame, col: str, points: int = 200, bins: int = 20) -> DataFrame:

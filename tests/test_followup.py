@@ -1,9 +1,12 @@
 """Jobs that follow a model in use, on small made-up tables."""
 
 import datetime
+import json
+import random
 import tempfile
 
 from clinscore.operators import drift, evaluation
+from clinscore.operators import messages as log_operators
 from clinscore.plans import followup, messages
 from clinscore.schema import FEATURES
 from clinscore.sources import uploads
@@ -86,3 +89,59 @@ def test_groups_take_over_where_they_stopped(spark, sf0001):
     assert {tuple(r)[:4] for r in first} == expected and len(first) == len(expected)
     assert sorted(first) == sorted(again)
     assert all(r["prediction"] == (r["p_positive"] > 0.5) for r in first)
+
+
+LOG = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary"
+
+
+def made_up_log(n=240):
+    """Messages of a few made-up devices, with copies, unusable payloads, nulls and long silences."""
+    draw = random.Random(4)
+    values = [json.dumps(dict.fromkeys(FEATURES, k)).encode() for k in range(12)] + [b"no json", b"", None]
+    begin = datetime.datetime(2025, 3, 1)
+    later = lambda: begin + datetime.timedelta(seconds=draw.choice([1, 60, 3600, 90_000]) * draw.randrange(20), microseconds=draw.randrange(3))
+    return [("t", i % 3, i // 3, later(), draw.choice([b"a", b"a", b"b", b"", None]), draw.choice(values)) for i in range(n)] + [
+        ("t", 9, 0, begin, b"once", values[0])
+    ]
+
+
+def test_device_health_equals_a_plain_loop(spark):
+    log = made_up_log()
+    found = {bytes(r["device"]): r for r in log_operators.device_health(spark.createDataFrame(log, LOG)).collect()}
+    assert set(found) == {b"a", b"b", b"", b"once"}
+    latest = max(m[3] for m in log)
+    for key, r in found.items():
+        own = [m for m in log if m[4] == key]
+        times, values = sorted(m[3] for m in own), [m[5] for m in own if m[5] is not None]
+        gaps = [(b - a).total_seconds() for a, b in zip(times, times[1:])]
+        assert r["messages"] == len(own) and r["resent"] == len(values) - len(set(values))
+        assert r["rejected"] == sum(m[5] in (None, b"", b"no json") for m in own)
+        assert (r["first_at"], r["last_at"]) == (times[0], times[-1])
+        assert r["longest_silence"] == (max(gaps) if gaps else None)
+        assert r["silent_for"] == (latest - times[-1]).total_seconds()
+
+
+def test_one_diagnosis_settles_all_copies_of_a_message(spark):
+    log, draw = made_up_log(), random.Random(8)
+    reports = [(i, *draw.choice(log)[:3], draw.choice([None, None, 0, 1])) for i in range(60)]
+    reports += reports[:5] + [(99, "gone", 0, 0, 1)]
+    table = spark.createDataFrame(reports, "report_id long, topic string, partition int, offset long, Outcome int")
+    found = log_operators.undiagnosed_messages(spark.createDataFrame(log, LOG), table).collect()
+
+    groups = {}
+    for m in log:
+        groups.setdefault(m[4:] if None not in m[4:] else m[:3], []).append(m)
+    want = {}
+    for members in groups.values():
+        own = {r for r in reports if r[1:4] in {m[:3] for m in members}}
+        if all(r[4] is None for r in own):
+            want[min(members, key=lambda m: (m[3], *m[:3]))[:3]] = len(own)
+    assert {(r["topic"], r["partition"], r["offset"]): r["inconclusive"] for r in found} == want
+    assert len(found) == len(want) and any(want.values())
+
+
+def test_follow_up_list_replaces_the_earlier_one(spark, sf0001):
+    first = followup.follow_up_list(spark, sf0001).collect()
+    again = followup.follow_up_list(spark, sf0001).collect()
+    assert sorted(first) == sorted(again) and len(first) > 0
+    assert all(r["p_positive"] > 0.5 for r in first)

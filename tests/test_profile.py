@@ -126,6 +126,16 @@ def test_density_matches_brute_force(spark):
     assert rows[5].scaled == pytest.approx(want[5] * n * width, rel=1e-9)
 
 
+def test_density_of_spread_out_values_equals_the_direct_sum(spark):
+    rng = np.random.default_rng(5)
+    values = np.r_[rng.normal(1e6, 2.5, 900), rng.exponential(1, 300) + 1e6, 1e6 + 4000]
+    rows = profile.density_curve(col_df(spark, values.tolist()), "x", points=500).orderBy("point").collect()
+    h = values.std(ddof=1) * len(values) ** (-0.2)
+    grid = np.array([r.x for r in rows])
+    want = np.exp(-0.5 * ((grid[:, None] - values[None, :]) / h) ** 2).mean(axis=1) / (h * math.sqrt(2 * math.pi))
+    assert np.abs(np.array([r.density for r in rows]) - want).max() < 1e-12 * want.max()
+
+
 def test_density_needs_two_distinct_values(spark):
     assert profile.density_curve(col_df(spark, [4.0, 4.0]), "x").count() == 0
 
