@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -265,3 +266,19 @@ def test_messages_sent_during_a_stop_arrive_after_the_restart(spark, tmp_path):
     assert read() == []
     send(5, 9)
     assert read() == [5, 6, 7, 8]
+
+
+def test_fixed_bins_outlast_the_broadcast_limit(spark, tmp_path):
+    slow = F.udf(lambda k: time.sleep(0.4) or k / 10, "double")
+    spark.range(10).write.parquet(str(tmp_path / "rows"))
+    limit = "spark.sql.broadcastTimeout"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1")
+    try:
+        rows = spark.readStream.schema("id long").parquet(str(tmp_path / "rows")).coalesce(1)
+        counts = monitors.fixed_bin_counts(rows.select(slow("id").alias("p_positive")))
+        await_all(start(counts, str(tmp_path / "checkpoint"), batch=monitors.fixed_bins_writer(str(tmp_path / "bins")), mode="complete"))
+    finally:
+        spark.conf.set(limit, before)
+    found = {r.bin: (r.lo, r.hi, r.n) for r in spark.read.parquet(str(tmp_path / "bins")).collect()}
+    assert found == {b: (b / 20, (b + 1) / 20, 1 - b % 2) for b in range(20)}
