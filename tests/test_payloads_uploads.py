@@ -326,3 +326,14 @@ def test_explore_and_train_on_a_file(spark, tmp_path):
     for job in (lambda: files.explore_file(spark, str(path)), lambda: files.train_file(spark, str(path), str(tmp_path / "model"))):
         with pytest.raises(ValueError, match="lacks"):
             job()
+
+
+def test_stored_validation_keeps_the_text_of_rejects_only(spark):
+    # Payloads made up for the test.
+    texts = ['{"a":1,"b":2}', '{"a":1,"b":{"c":2}}', '{"b":2,"a":1} ', '{"a":1,"b":2}}', '{"a":1,"b":"}', '{"a":1,"b":2,"note":"}"}', '{"a":1}{"b":2}', "{'a':1,'b':2}", '{"a":1,"b":2']
+    rows = [("t", 0, k, bytearray(x, "utf8"), "unused") for k, x in enumerate(texts)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, key string")
+    stored = payloads.sorted_out(log, ("a", "b"))
+    assert stored.columns == ["topic", "partition", "offset", "value", "a", "b", "reason"]
+    found = {r.offset: (r.value, r.reason) for r in stored.collect()}
+    assert found == {k: (None, None) if k in (0, 2, 5) else (bytearray(x, "utf8"), "corrupt") for k, x in enumerate(texts)}
