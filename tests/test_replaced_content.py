@@ -136,3 +136,19 @@ def test_quarantine_and_scored_messages_are_all_messages(spark, sf0001):
     both = scored.select(log.columns).unionByName(rejected.select(log.columns))
     assert both.exceptAll(log).isEmpty() and log.exceptAll(both).isEmpty()
     assert scored.where(F.col("p_positive").isNull()).isEmpty()
+
+
+def test_merging_a_batch_scores_it_once(spark, tmp_path):
+    from clinscore.streaming import monitors
+
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(k):
+        scored.add(1)
+        return k / 10
+
+    history = KeyedTable(spark, str(tmp_path / "history"), ("id",), parts=4)
+    monitors.upsert_writer(history)(spark.range(10).withColumn("score", score("id")), 0)
+    assert scored.value == 10
+    assert {(r.id, r.score) for r in history.read().collect()} == {(k, k / 10) for k in range(10)}
