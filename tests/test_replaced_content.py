@@ -95,9 +95,9 @@ def comparable(df):
 def test_stream_jobs_go_on_where_they_stopped(spark, sf0001, tmp_path, name):
     log = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where("offset < 120")
     folder, run = str(tmp_path / "log"), uuid.uuid4().hex
-    log.where("timestamp < '2025-10-01'").coalesce(1).write.parquet(folder)
+    log.where("timestamp < '2025-05-01'").coalesce(1).write.parquet(folder)
     before = comparable(JOBS[name](spark, sf0001, run=run, messages=log_stream(spark, folder)))
-    log.where("timestamp >= '2025-10-01'").coalesce(1).write.mode("append").parquet(folder)
+    log.where("timestamp >= '2025-05-01'").coalesce(1).write.mode("append").parquet(folder)
     for _ in range(2):
         resumed = comparable(JOBS[name](spark, sf0001, run=run, messages=log_stream(spark, folder)))
     assert resumed == comparable(JOBS[name](spark, sf0001, messages=log_stream(spark, folder)))
