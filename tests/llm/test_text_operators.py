@@ -322,6 +322,20 @@ def test_cached_encoding_equals_the_tokenizer():
         assert tokens.CachedEncoder(text).encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_words_share_one_encoding_whatever_their_case_and_marks():
+    from tokenizers import Tokenizer
+
+    text = tokens.tokenizer_text(token_files.TOKENIZER)
+    texts = ["Straße, straße. (STRASSE)", "It's WE'LL we'll ,'s 12a", "\u0130x K\u212a \u03a3\u03a3", "<|StartOfText|> <|startoftext|>", "e\u0301 \xe9\t\xc9", "\xbd \u0414\u0434", ""]
+    cached = tokens.CachedEncoder(text)
+    whole = Tokenizer.from_str(text).encode_batch(texts, add_special_tokens=False)
+    assert cached.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in whole]
+    cached.encode(["word ,"])
+    known = len(cached.words)
+    cached.encode(["Word WORD word"])
+    assert len(cached.words) == known
+
+
 def test_token_files_read_back_in_document_order(spark, docs, tmp_path):
     text = tokens.tokenizer_text(token_files.TOKENIZER)
     token_files.write_tokens(docs, str(tmp_path / "ids"), text)
